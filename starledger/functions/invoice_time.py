@@ -6,8 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Invoice times are written month first with no zero padding except minutes,
-# e.g. 3/14/2022 9:05.
-INVOICE_TIME_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
+# e.g. 3/14/2022 9:05.  The pattern is applied strictly: a real calendar date,
+# hour 0-23 and minute 00-59, nothing before or after.
+INVOICE_TIME_FORMAT = "M/d/yyyy H:mm"
 
 # English weekday names, Sunday first as numbered by dayofweek().
 WEEKDAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
@@ -16,38 +17,17 @@ WEEKDAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday
 WEEK_ORDER = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
 
-def _part(text: Column, group: int) -> Column:
-    return F.regexp_extract(text, INVOICE_TIME_PATTERN, group).try_cast("int")
-
-
 def invoice_minute(text: Column) -> Column:
     """The zone-less minute of an invoice time, or null when the text is not a
-    real calendar time in ``M/d/yyyy H:mm`` form (hour 0-23, minute 00-59)."""
-    ts = F.try_make_timestamp_ntz(
-        years=_part(text, 3),
-        months=_part(text, 1),
-        days=_part(text, 2),
-        hours=_part(text, 4),
-        mins=_part(text, 5),
-        secs=F.lit(0),
-    )
-    return F.when(text.rlike(INVOICE_TIME_PATTERN), ts)
+    real calendar time in ``M/d/yyyy H:mm`` form.  The jobs run with a UTC
+    session zone (see :mod:`starledger.session`), so the parsed instant and
+    the zone-less minute read the same."""
+    return F.try_to_timestamp(text, F.lit(INVOICE_TIME_FORMAT)).cast("timestamp_ntz")
 
 
 def minute_key(ts: Column) -> Column:
-    """``yyyyMMddHHmm`` text of a minute, built from its parts so that no
-    session time zone can shift it."""
-    return F.when(
-        ts.isNotNull(),
-        F.format_string(
-            "%04d%02d%02d%02d%02d",
-            F.year(ts),
-            F.month(ts),
-            F.dayofmonth(ts),
-            F.hour(ts),
-            F.minute(ts),
-        ),
-    )
+    """``yyyyMMddHHmm`` text of a minute."""
+    return F.date_format(ts, "yyyyMMddHHmm")
 
 
 def weekday_name(ts: Column) -> Column:

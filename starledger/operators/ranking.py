@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from starledger.session import checkpoint_root
 
@@ -88,3 +89,39 @@ def with_tile(
     return ranked.withColumn(tile_col, tile_of_rank(F.col("_tile_rank"), n, tiles)).drop(
         "_tile_rank"
     )
+
+
+def with_running_total(
+    df: DataFrame,
+    order: list[Column],
+    weight: str,
+    total_col: str = "running_total",
+    num_partitions: int | None = None,
+) -> tuple[DataFrame, int]:
+    """Add ``total_col``, the sum of ``weight`` over this row and every row
+    before it in ``order``, computed per range partition plus the totals of
+    the earlier partitions.  Returns the frame and the grand total."""
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    parts = _partitions(df, num_partitions)
+    tagged = (
+        df.repartitionByRange(parts, *order)
+        .withColumn(_PID, F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    sizes = sorted(
+        (r[_PID], r["w"] or 0)
+        for r in tagged.groupBy(_PID).agg(F.sum(weight).alias("w")).collect()
+    )
+    offsets, running = [], 0
+    for pid, size in sizes:
+        offsets.append((pid, running))
+        running += size
+    offset_df = spark.createDataFrame(offsets or [(0, 0)], f"{_PID} int, {_OFF} long")
+    w = Window.partitionBy(_PID).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    out = (
+        tagged.join(F.broadcast(offset_df), _PID)
+        .withColumn(total_col, F.col(_OFF) + F.sum(weight).over(w))
+        .drop(_PID, _OFF)
+    )
+    return out, running

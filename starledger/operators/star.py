@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from starledger.functions.invoice_time import invoice_minute, minute_key, weekday_name
 from starledger.schemas import FACT_GRAIN
 
-FILE_ORDER = F.struct("src_file", "line_no")
+
+def _file_order():
+    return F.struct("src_file", "line_no")
 
 
 def build_dim_customer(feed: DataFrame) -> DataFrame:
@@ -24,7 +26,7 @@ def build_dim_customer(feed: DataFrame) -> DataFrame:
     return (
         feed.where(F.col("CustomerID").isNotNull() & F.col("Country").isNotNull())
         .groupBy(F.col("CustomerID").alias("customer_id"))
-        .agg(F.max_by("Country", FILE_ORDER).alias("country"))
+        .agg(F.max_by("Country", _file_order()).alias("country"))
     )
 
 
@@ -44,15 +46,26 @@ def with_calendar_parts(minutes: DataFrame, ts_col: str = "datetime") -> DataFra
     )
 
 
-def build_dim_date(feed: DataFrame) -> DataFrame:
-    """One row per distinct valid invoice minute over every line of the feed,
-    whatever its other columns.  Distinct texts are parsed once each."""
+def invoice_time_lookup(feed: DataFrame) -> DataFrame:
+    """Distinct valid invoice-time texts with their minute and minute key.
+
+    Each distinct text is parsed once.  The lookup is bounded by the number
+    of distinct invoice minutes, not by the feed, so joining it back to the
+    lines is normally a broadcast join; adaptive execution falls back to a
+    shuffle join when its measured size exceeds the broadcast threshold.
+    """
     texts = feed.select("InvoiceDate").where(F.col("InvoiceDate").isNotNull()).distinct()
-    minutes = (
-        texts.select(invoice_minute(F.col("InvoiceDate")).alias("datetime"))
+    return (
+        texts.withColumn("datetime", invoice_minute(F.col("InvoiceDate")))
         .where(F.col("datetime").isNotNull())
-        .distinct()
+        .withColumn("datetime_id", minute_key(F.col("datetime")))
     )
+
+
+def build_dim_date(feed: DataFrame) -> DataFrame:
+    """One row per distinct valid invoice minute over every line of the feed,
+    whatever its other columns."""
+    minutes = invoice_time_lookup(feed).select("datetime").distinct()
     return with_calendar_parts(minutes)
 
 
@@ -63,14 +76,15 @@ def build_dim_product(feed: DataFrame) -> DataFrame:
     return (
         feed.where((F.col("UnitPrice") > 0) & F.col("StockCode").isNotNull())
         .groupBy(F.col("StockCode").alias("product_id"))
-        .agg(F.max_by("Description", FILE_ORDER).alias("description"))
+        .agg(F.max_by("Description", _file_order()).alias("description"))
         .withColumn("description", F.replace(F.col("description"), F.lit("'"), F.lit("")))
     )
 
 
 def with_line_minute(feed: DataFrame) -> DataFrame:
-    """Add ``datetime_id``: the minute key of a valid invoice time, else null."""
-    return feed.withColumn("datetime_id", minute_key(invoice_minute(F.col("InvoiceDate"))))
+    """Add ``datetime_id`` to lines with a valid invoice time; other lines drop out."""
+    lookup = invoice_time_lookup(feed).select("InvoiceDate", "datetime_id")
+    return feed.join(lookup, "InvoiceDate")
 
 
 def consolidate_lines(feed: DataFrame) -> DataFrame:
@@ -90,7 +104,6 @@ def consolidate_lines(feed: DataFrame) -> DataFrame:
             & F.col("StockCode").isNotNull()
             & F.col("CustomerID").isNotNull()
             & F.col("UnitPrice").isNotNull()
-            & F.col("datetime_id").isNotNull()
         )
         .select(
             F.col("InvoiceNo").alias("invoice_id"),

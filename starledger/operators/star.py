@@ -19,21 +19,25 @@ def _file_order():
     return F.struct("src_file", "line_no")
 
 
-def build_dim_customer(feed: DataFrame) -> DataFrame:
+def build_dim_customer(feed: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     """One country per customer: the Country of the customer's last line in
     file order, among lines where neither CustomerID nor Country is null.
-    Ids of zero or below stay; country text is kept exactly."""
+    Ids of zero or below stay; country text is kept exactly.  ``per`` names
+    columns (such as ``src_file``) to build one dimension per value of."""
     return (
         feed.where(F.col("CustomerID").isNotNull() & F.col("Country").isNotNull())
-        .groupBy(F.col("CustomerID").alias("customer_id"))
+        .groupBy(*per, F.col("CustomerID").alias("customer_id"))
         .agg(F.max_by("Country", _file_order()).alias("country"))
     )
 
 
-def with_calendar_parts(minutes: DataFrame, ts_col: str = "datetime") -> DataFrame:
+def with_calendar_parts(
+    minutes: DataFrame, ts_col: str = "datetime", per: tuple[str, ...] = ()
+) -> DataFrame:
     """Add the dim_date key and calendar columns to a frame of minutes."""
     ts = F.col(ts_col)
     return minutes.select(
+        *per,
         minute_key(ts).alias("datetime_id"),
         ts.alias("datetime"),
         F.year(ts).alias("year"),
@@ -62,20 +66,25 @@ def invoice_time_lookup(feed: DataFrame) -> DataFrame:
     )
 
 
-def build_dim_date(feed: DataFrame) -> DataFrame:
+def build_dim_date(feed: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     """One row per distinct valid invoice minute over every line of the feed,
     whatever its other columns."""
-    minutes = invoice_time_lookup(feed).select("datetime").distinct()
-    return with_calendar_parts(minutes)
+    lookup = invoice_time_lookup(feed)
+    if per:
+        texts = feed.select(*per, "InvoiceDate").distinct()
+        minutes = texts.join(lookup, "InvoiceDate").select(*per, "datetime").distinct()
+    else:
+        minutes = lookup.select("datetime").distinct()
+    return with_calendar_parts(minutes, per=per)
 
 
-def build_dim_product(feed: DataFrame) -> DataFrame:
+def build_dim_product(feed: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     """One description per stock code, from the code's last line in file
     order among lines priced above zero; apostrophes removed, nothing else
     changed.  A null description on that line stays null."""
     return (
         feed.where((F.col("UnitPrice") > 0) & F.col("StockCode").isNotNull())
-        .groupBy(F.col("StockCode").alias("product_id"))
+        .groupBy(*per, F.col("StockCode").alias("product_id"))
         .agg(F.max_by("Description", _file_order()).alias("description"))
         .withColumn("description", F.replace(F.col("description"), F.lit("'"), F.lit("")))
     )
@@ -87,7 +96,7 @@ def with_line_minute(feed: DataFrame) -> DataFrame:
     return feed.join(lookup, "InvoiceDate")
 
 
-def consolidate_lines(feed: DataFrame) -> DataFrame:
+def consolidate_lines(feed: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     """Sum line quantities over the fact grain.
 
     Lines missing an invoice, code, customer or price, or without a valid
@@ -106,6 +115,7 @@ def consolidate_lines(feed: DataFrame) -> DataFrame:
             & F.col("UnitPrice").isNotNull()
         )
         .select(
+            *[F.col(c).alias(f"_per_{c}") for c in per],
             F.col("InvoiceNo").alias("invoice_id"),
             "datetime_id",
             F.col("StockCode").alias("product_id"),
@@ -116,14 +126,16 @@ def consolidate_lines(feed: DataFrame) -> DataFrame:
             "Quantity",
         )
     )
+    groups = [f"_per_{c}" for c in per] + FACT_GRAIN
     one_per_line = (
         lines.repartition(*FACT_GRAIN)
-        .groupBy(*FACT_GRAIN, "src_file", "line_no")
+        .groupBy(*groups, "src_file", "line_no")
         .agg(F.first("Quantity").alias("Quantity"))
     )
-    return one_per_line.groupBy(*FACT_GRAIN).agg(
+    summed = one_per_line.groupBy(*groups).agg(
         F.coalesce(F.sum("Quantity"), F.lit(0)).cast("bigint").alias("quantity")
     )
+    return summed.select(*[F.col(f"_per_{c}").alias(c) for c in per], *FACT_GRAIN, "quantity")
 
 
 def fact_candidates(

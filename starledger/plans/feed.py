@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.operators import constraints, quality, star, validation
+from starledger.operators import loading, quality, star, validation
 from starledger.session import prepare_session
 from starledger.sources.tables import read_feed
 
@@ -46,24 +46,9 @@ def raw_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.line_rejects(_feed(spark, data_dir))
 
 
-def candidate_rejects(feed: DataFrame) -> DataFrame:
-    """Width-rule rejects among the rows the feed would load into each table."""
-    builds = {
-        "dim_customer": star.build_dim_customer(feed),
-        "dim_date": star.build_dim_date(feed),
-        "dim_product": star.build_dim_product(feed),
-        "fact_invoices": star.build_fact_invoices(feed),
-    }
-    frames = [constraints.width_rejects(df, t) for t, df in builds.items()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def load_constraint_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's candidate warehouse rows that break a text-width rule, with reasons."""
-    return candidate_rejects(_feed(spark, data_dir))
+    return loading.feed_width_rejects(_feed(spark, data_dir))
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -142,3 +142,32 @@ def customer_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_fact_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored fact row, unchanged."""
     return _warehouse(spark, data_dir).fact_invoices
+
+
+# The analyst statement the registered SQL job runs: revenue, units and
+# distinct buyers per customer country and month.
+ANALYST_QUERY = """
+SELECT c.country, d.year, d.month,
+       CAST(SUM(CAST(f.total AS DECIMAL(28,10))) AS DOUBLE) AS revenue,
+       CAST(SUM(f.quantity) AS BIGINT) AS units,
+       COUNT(DISTINCT f.customer_id) AS buyers
+FROM fact_invoices f
+JOIN dim_customer c ON f.customer_id = c.customer_id
+JOIN dim_date d ON f.datetime_id = d.datetime_id
+GROUP BY c.country, d.year, d.month
+"""
+
+
+def query_warehouse(spark: SparkSession, data_dir: str, sql: str) -> DataFrame:
+    """Run any SQL statement over the warehouse tables registered as views
+    under their own names."""
+    from starledger.sources.tables import register_views
+
+    register_views(_warehouse(spark, data_dir))
+    return spark.sql(sql)
+
+
+def warehouse_sql_query(spark: SparkSession, data_dir: str, sql: str = ANALYST_QUERY) -> DataFrame:
+    """An analyst's SQL statement over the warehouse views (by default,
+    revenue, units and buyers per country and month)."""
+    return query_warehouse(spark, data_dir, sql)

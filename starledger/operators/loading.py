@@ -9,6 +9,7 @@ stored key, in grain order.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from starledger.operators import constraints, star
@@ -29,9 +30,48 @@ def accepted_dimension_candidates(feed: DataFrame, table: str) -> DataFrame:
     return constraints.accepted_rows(DIMENSION_BUILDS[table](feed), table)
 
 
+class FeedBuilds:
+    """The dimension builds and the line consolidation of one feed, computed
+    once per load run and kept (memory, spilling to disk) for the quarantine,
+    the dimension loads and the fact load.  Lost cached blocks are recomputed
+    from the feed."""
+
+    def __init__(self, feed: DataFrame):
+        self.feed = feed
+        self.dims = {
+            table: build(feed).persist(StorageLevel.MEMORY_AND_DISK)
+            for table, build in DIMENSION_BUILDS.items()
+        }
+        self.consolidated = star.consolidate_lines(feed).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def accepted(self, table: str) -> DataFrame:
+        return constraints.accepted_rows(self.dims[table], table)
+
+    def facts(self, dim_keys: dict[str, DataFrame] | None = None) -> DataFrame:
+        """Fact rows checked against ``dim_keys`` (by default the feed's own
+        dimension builds)."""
+        keys = dim_keys or self.dims
+        return star.fact_candidates(
+            self.consolidated, keys["dim_customer"], keys["dim_date"], keys["dim_product"]
+        )
+
+    def width_rejects(self) -> DataFrame:
+        """Width-rule rejects among the rows the feed offers each table: the
+        three dimension builds and the fact rows checked against them."""
+        frames = [constraints.width_rejects(df, t) for t, df in self.dims.items()]
+        frames.append(constraints.width_rejects(self.facts(), "fact_invoices"))
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
+    def release(self) -> None:
+        for df in list(self.dims.values()) + [self.consolidated]:
+            df.unpersist()
+
+
 def feed_width_rejects(feed: DataFrame) -> DataFrame:
-    """Width-rule rejects among the rows the feed offers each table: the
-    three dimension builds and the fact rows checked against them."""
+    """Width-rule rejects among the rows the feed offers each table."""
     builds = {table: build(feed) for table, build in DIMENSION_BUILDS.items()}
     builds["fact_invoices"] = star.build_fact_invoices(feed)
     frames = [constraints.width_rejects(df, t) for t, df in builds.items()]
@@ -60,16 +100,10 @@ def dimension_key_sets(stored: dict[str, DataFrame], added: dict[str, DataFrame]
     return keys
 
 
-def fact_load_candidates(feed: DataFrame, dim_keys: dict[str, DataFrame]) -> DataFrame:
+def fact_load_candidates(builds: FeedBuilds, dim_keys: dict[str, DataFrame]) -> DataFrame:
     """Fact rows of the feed checked against the given dimension keys, less
     those breaking a width rule."""
-    facts = star.fact_candidates(
-        star.consolidate_lines(feed),
-        dim_keys["dim_customer"],
-        dim_keys["dim_date"],
-        dim_keys["dim_product"],
-    )
-    return constraints.accepted_rows(facts, "fact_invoices")
+    return constraints.accepted_rows(builds.facts(dim_keys), "fact_invoices")
 
 
 def skip_stored_grains(candidates: DataFrame, stored_facts: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def raw_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_constraint_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's candidate warehouse rows that break a text-width rule, with reasons."""
-    return loading.feed_width_rejects(_feed(spark, data_dir))
+    return loading.FeedBuilds(_feed(spark, data_dir)).width_rejects()
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

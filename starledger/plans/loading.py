@@ -33,20 +33,24 @@ class LoadResult:
         return spark.createDataFrame(rows, f"table_name string, {column} bigint")
 
 
-def quarantine(store: WarehouseStore, log: LoadLog, feed: DataFrame) -> None:
-    """Record rejected lines and width-rule rejects of this run with reasons."""
+def quarantine(store: WarehouseStore, log: LoadLog, builds: loading.FeedBuilds, tables=None) -> None:
+    """Record this run's rejected lines and width-rule rejects with reasons
+    (for ``tables`` only, when given)."""
     run = F.lit(log.run_id).alias("load_run")
     store.append_side_table(
-        "quarantine_lines", validation.line_rejects(feed).select("*", run)
-    )
-    store.append_side_table(
-        "quarantine_rows", loading.feed_width_rejects(feed).select("*", run)
+        "quarantine_lines", validation.line_rejects(builds.feed).select("*", run)
     )
+    rejects = builds.width_rejects()
+    if tables is not None:
+        rejects = rejects.where(F.col("table_name").isin(*tables))
+    store.append_side_table("quarantine_rows", rejects.select("*", run))
 
 
-def load_dimension(store: WarehouseStore, log: LoadLog, feed: DataFrame, table: str) -> DataFrame:
+def load_dimension(
+    store: WarehouseStore, log: LoadLog, builds: loading.FeedBuilds, table: str
+) -> DataFrame:
     """Insert the feed's accepted rows whose key ``table`` lacks; return them."""
-    candidates = loading.accepted_dimension_candidates(feed, table)
+    candidates = builds.accepted(table)
     new_rows = log.stage(table, loading.new_dimension_rows(candidates, store.table(table), table))
     store.append(table, new_rows)
     return new_rows
@@ -55,7 +59,7 @@ def load_dimension(store: WarehouseStore, log: LoadLog, feed: DataFrame, table:
 def load_facts(
     store: WarehouseStore,
     log: LoadLog,
-    feed: DataFrame,
+    builds: loading.FeedBuilds,
     mode: str = "new_only",
     dim_keys: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
@@ -64,7 +68,7 @@ def load_facts(
     is given."""
     if dim_keys is None:
         dim_keys = loading.dimension_key_sets({t: store.table(t) for t in DIMENSIONS}, {})
-    candidates = loading.fact_load_candidates(feed, dim_keys)
+    candidates = loading.fact_load_candidates(builds, dim_keys)
     new_rows = log.stage(
         "fact_invoices", loading.new_fact_rows(candidates, store.table("fact_invoices"), mode)
     )
@@ -78,9 +82,13 @@ def run_daily_load(store: WarehouseStore, feed: DataFrame, mode: str = "new_only
     a failure between the steps inserts nothing twice."""
     store.create()
     log = store.new_load_log()
-    quarantine(store, log, feed)
-    inserted = {t: load_dimension(store, log, feed, t) for t in DIMENSIONS}
-    inserted["fact_invoices"] = load_facts(store, log, feed, mode)
+    builds = loading.FeedBuilds(feed)
+    try:
+        quarantine(store, log, builds)
+        inserted = {t: load_dimension(store, log, builds, t) for t in DIMENSIONS}
+        inserted["fact_invoices"] = load_facts(store, log, builds, mode)
+    finally:
+        builds.release()
     return LoadResult(inserted, {t: df.count() for t, df in inserted.items()})
 
 
@@ -103,9 +111,12 @@ def daily_warehouse_load(
 def _dimension_job(spark, data_dir, warehouse_dir, table) -> DataFrame:
     store = _store(spark, data_dir, warehouse_dir)
     log = store.new_load_log()
-    feed = read_feed(spark, data_dir)
-    quarantine(store, log, feed)
-    return load_dimension(store, log, feed, table)
+    builds = loading.FeedBuilds(read_feed(spark, data_dir))
+    try:
+        quarantine(store, log, builds, tables=[table])
+        return load_dimension(store, log, builds, table)
+    finally:
+        builds.release()
 
 
 def customer_dimension_load(spark, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -126,17 +137,18 @@ def product_dimension_load(spark, data_dir: str, warehouse_dir: str | None = Non
 def _fact_job(spark, data_dir, warehouse_dir, mode) -> DataFrame:
     store = _store(spark, data_dir, warehouse_dir)
     log = store.new_load_log()
-    feed = read_feed(spark, data_dir)
-    quarantine(store, log, feed)
-    # Keys the dimensions hold once today's dimension rows are in.
-    added = {
-        t: loading.new_dimension_rows(
-            loading.accepted_dimension_candidates(feed, t), store.table(t), t
-        )
-        for t in DIMENSIONS
-    }
-    keys = loading.dimension_key_sets({t: store.table(t) for t in DIMENSIONS}, added)
-    return load_facts(store, log, feed, mode, keys)
+    builds = loading.FeedBuilds(read_feed(spark, data_dir))
+    try:
+        quarantine(store, log, builds, tables=["fact_invoices"])
+        # Keys the dimensions hold once today's dimension rows are in.
+        added = {
+            t: loading.new_dimension_rows(builds.accepted(t), store.table(t), t)
+            for t in DIMENSIONS
+        }
+        keys = loading.dimension_key_sets({t: store.table(t) for t in DIMENSIONS}, added)
+        return load_facts(store, log, builds, mode, keys)
+    finally:
+        builds.release()
 
 
 def fact_load_new_only(spark, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

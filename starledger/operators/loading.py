@@ -107,8 +107,19 @@ def fact_load_candidates(builds: FeedBuilds, dim_keys: dict[str, DataFrame]) ->
 
 
 def skip_stored_grains(candidates: DataFrame, stored_facts: DataFrame) -> DataFrame:
-    """Candidates whose grain equals no stored fact's grain, whatever the quantity."""
-    stored = stored_facts.select(*FACT_GRAIN).distinct()
+    """Candidates whose grain equals no stored fact's grain, whatever the quantity.
+
+    Only stored facts inside the candidates' minute range can match, so the
+    stored side is first restricted to that range; the filter reaches the
+    Parquet scan, whose row-group statistics skip older loads.
+    """
+    bounds = candidates.agg(
+        F.min("datetime_id").alias("lo"), F.max("datetime_id").alias("hi")
+    ).first()
+    stored = stored_facts
+    if bounds is not None and bounds["lo"] is not None:
+        stored = stored.where(F.col("datetime_id").between(bounds["lo"], bounds["hi"]))
+    stored = stored.select(*FACT_GRAIN).distinct()
     cond = [candidates[c].eqNullSafe(stored[c]) for c in FACT_GRAIN]
     return candidates.join(stored, cond, "left_anti")
 

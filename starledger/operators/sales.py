@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from starledger.functions.invoice_time import WEEK_ORDER
-from starledger.functions.money import exact_sum
+from starledger.functions.money import MONEY_DECIMAL, exact_sum
 from starledger.sources.tables import Warehouse
 
 
@@ -26,8 +26,15 @@ def _with_dates(wh: Warehouse, *cols: str) -> DataFrame:
     return wh.fact_invoices.join(wh.dim_date.select("datetime_id", *cols), "datetime_id")
 
 
-def _with_customers(wh: Warehouse) -> DataFrame:
-    return wh.fact_invoices.join(wh.dim_customer.select("customer_id", "country"), "customer_id")
+def _per_country(wh: Warehouse, *aggs) -> DataFrame:
+    """Facts aggregated per customer first, so that only one row per customer
+    (not every fact, and not a hot customer's thousands of lines) meets the
+    customer dimension; the per-customer partial results are then combined
+    per country.  ``aggs`` are (name, per-customer aggregate) pairs whose
+    per-country result is the sum of the partial results."""
+    partial = wh.fact_invoices.groupBy("customer_id").agg(*[a.alias(n) for n, a in aggs])
+    joined = partial.join(wh.dim_customer.select("customer_id", "country"), "customer_id")
+    return joined.groupBy("country").agg(*[F.sum(n).alias(n) for n, _ in aggs])
 
 
 def _with_products(wh: Warehouse) -> DataFrame:
@@ -53,18 +60,24 @@ def top_products_by_revenue(wh: Warehouse, n: int = 10) -> DataFrame:
 
 def top_countries_by_revenue(wh: Warehouse, n: int = 10) -> DataFrame:
     """Customer countries with the highest revenue (the customer's stored country)."""
-    grouped = _with_customers(wh).groupBy("country").agg(exact_sum("total").alias("revenue"))
+    grouped = _per_country(wh, ("revenue", F.sum(F.col("total").cast(MONEY_DECIMAL))))
+    grouped = grouped.select("country", F.col("revenue").cast("double"))
     return _top(grouped, "revenue", ["country"], n)
 
 
 def top_products_per_country(wh: Warehouse, n: int = 5) -> DataFrame:
     """Per customer country, products dense-ranked by units sold; ranks up to
     ``n`` are kept, so ties can give a country more than ``n`` rows."""
-    joined = _with_products(wh).join(
+    # Units per (customer, product) first; only those partial sums meet the
+    # customer and product dimensions.
+    partial = wh.fact_invoices.groupBy("customer_id", "product_id").agg(
+        F.sum("quantity").alias("_units")
+    )
+    joined = partial.join(wh.dim_product.select("product_id", "description"), "product_id").join(
         wh.dim_customer.select("customer_id", "country"), "customer_id"
     )
     grouped = joined.groupBy("country", "product_id", "description").agg(
-        F.sum("quantity").cast("bigint").alias("number_of_product_sold")
+        F.sum("_units").cast("bigint").alias("number_of_product_sold")
     )
     w = Window.partitionBy("country").orderBy(F.col("number_of_product_sold").desc())
     ranked = grouped.withColumn("rank", F.dense_rank().over(w).cast("int")).where(
@@ -160,10 +173,9 @@ def busiest_weekdays(wh: Warehouse) -> DataFrame:
 
 def top_countries_by_quantity(wh: Warehouse, n: int = 10) -> DataFrame:
     """Customer countries with the most units sold."""
-    grouped = (
-        _with_customers(wh)
-        .groupBy("country")
-        .agg(F.sum("quantity").cast("bigint").alias("sum_quantity_product_sold"))
+    grouped = _per_country(wh, ("sum_quantity_product_sold", F.sum("quantity")))
+    grouped = grouped.select(
+        "country", F.col("sum_quantity_product_sold").cast("bigint").alias("sum_quantity_product_sold")
     )
     return _top(grouped, "sum_quantity_product_sold", ["country"], n)
 
@@ -179,9 +191,6 @@ def share_of_total(df: DataFrame, value: str, pct_col: str = "pct") -> DataFrame
 
 def country_quantity_share(wh: Warehouse) -> DataFrame:
     """Each customer country's share of all units sold, in percent."""
-    grouped = (
-        _with_customers(wh)
-        .groupBy("country")
-        .agg(F.sum("quantity").cast("bigint").alias("quantity"))
-    )
+    grouped = _per_country(wh, ("quantity", F.sum("quantity")))
+    grouped = grouped.select("country", F.col("quantity").cast("bigint").alias("quantity"))
     return share_of_total(grouped, "quantity")

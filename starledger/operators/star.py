@@ -58,9 +58,17 @@ def invoice_time_lookup(feed: DataFrame) -> DataFrame:
     lines is normally a broadcast join; adaptive execution falls back to a
     shuffle join when its measured size exceeds the broadcast threshold.
     """
-    texts = feed.select("InvoiceDate").where(F.col("InvoiceDate").isNotNull()).distinct()
+    texts = (
+        feed.where(F.col("InvoiceDate").isNotNull())
+        .groupBy("InvoiceDate")
+        .agg(F.count(F.lit(1)).alias("_lines"))
+    )
+    # Tying the parse to the aggregate's output keeps the optimizer from
+    # pushing the validity filter below the aggregate, where it would parse
+    # every line instead of every distinct text.
+    parsed = F.when(F.col("_lines") > 0, invoice_minute(F.col("InvoiceDate")))
     return (
-        texts.withColumn("datetime", invoice_minute(F.col("InvoiceDate")))
+        texts.select("InvoiceDate", parsed.alias("datetime"))
         .where(F.col("datetime").isNotNull())
         .withColumn("datetime_id", minute_key(F.col("datetime")))
     )

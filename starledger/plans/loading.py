@@ -51,9 +51,7 @@ def load_dimension(
 ) -> DataFrame:
     """Insert the feed's accepted rows whose key ``table`` lacks; return them."""
     candidates = builds.accepted(table)
-    new_rows = log.stage(table, loading.new_dimension_rows(candidates, store.table(table), table))
-    store.append(table, new_rows)
-    return new_rows
+    return log.insert(table, loading.new_dimension_rows(candidates, store.table(table), table))
 
 
 def load_facts(
@@ -69,11 +67,9 @@ def load_facts(
     if dim_keys is None:
         dim_keys = loading.dimension_key_sets({t: store.table(t) for t in DIMENSIONS}, {})
     candidates = loading.fact_load_candidates(builds, dim_keys)
-    new_rows = log.stage(
+    return log.insert(
         "fact_invoices", loading.new_fact_rows(candidates, store.table("fact_invoices"), mode)
     )
-    store.append("fact_invoices", new_rows)
-    return new_rows
 
 
 def run_daily_load(store: WarehouseStore, feed: DataFrame, mode: str = "new_only") -> LoadResult:

@@ -20,9 +20,14 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table with its declared schema, so that column pruning and
-    filters reach the Parquet scan and no type is guessed."""
+    filters reach the Parquet scan and no type is guessed.  Part files in
+    sub-folders (one per load) belong to the table too."""
     schema = FEED_SCHEMA if name == "invoice_lines" else TABLE_SCHEMAS[name]
-    return spark.read.schema(schema).parquet(table_path(root, name))
+    return (
+        spark.read.schema(schema)
+        .option("recursiveFileLookup", True)
+        .parquet(table_path(root, name))
+    )
 
 
 def read_feed(spark: SparkSession, root: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """A Parquet warehouse: four star-schema tables under one root folder.
 
 Plain Parquet has no keys, identity columns or MERGE, so loads are written as
-anti-joins and appends.  Rows to insert are first materialised in the run's
-load log (``_loads/<run>/<table>.parquet``) and only then appended, because
-they were computed against the very table they are added to.  One writer at a
+anti-joins and appends.  Each load writes its rows once, into a sub-folder of
+the table named for the load (``<table>.parquet/load-<run>/``): the table is
+every part file under its folder, and the sub-folder doubles as the record of
+what that load inserted.  The rows are computed against the table's files as
+listed before the write, so writing them cannot change them.  One writer at a
 time is assumed.
 """
 
@@ -60,10 +62,13 @@ class WarehouseStore:
     def new_load_log(self) -> "LoadLog":
         return LoadLog(self, uuid.uuid4().hex)
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        rows.select(*[f.name for f in TABLE_SCHEMAS[name].fields]).write.mode("append").parquet(
-            self.path(name)
-        )
+    def append(self, name: str, rows: DataFrame, tag: str | None = None) -> DataFrame:
+        """Write ``rows`` as a new sub-folder of table ``name``; return the
+        rows as written (read back from that sub-folder)."""
+        folder = f"{self.path(name)}/{tag or 'load-' + uuid.uuid4().hex}"
+        fields = TABLE_SCHEMAS[name].fieldNames()
+        rows.select(*fields).write.mode("errorifexists").parquet(folder)
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(folder)
 
     def append_side_table(self, name: str, rows: DataFrame) -> None:
         """Append to a table outside the star schema, such as a quarantine table."""
@@ -74,18 +79,16 @@ class WarehouseStore:
 
 
 class LoadLog:
-    """Rows one load run decided to insert, materialised before the append."""
+    """One load run: the tag its rows are written under in every table."""
 
     def __init__(self, store: WarehouseStore, run_id: str):
         self.store = store
         self.run_id = run_id
-        self.root = f"{store.root}/_loads/{run_id}"
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}.parquet"
+    @property
+    def tag(self) -> str:
+        return f"load-{self.run_id}"
 
-    def stage(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` to the log and return them read back, so that later
-        changes to the warehouse cannot change them."""
-        rows.write.mode("errorifexists").parquet(self.path(name))
-        return self.store.spark.read.parquet(self.path(name))
+    def insert(self, name: str, rows: DataFrame) -> DataFrame:
+        """Append this run's rows to table ``name``; return them as written."""
+        return self.store.append(name, rows, self.tag)

@@ -47,6 +47,10 @@ class FeedBuilds:
     def accepted(self, table: str) -> DataFrame:
         return constraints.accepted_rows(self.dims[table], table)
 
+    def minute_keys(self) -> DataFrame:
+        """Minute keys of the feed (a superset of its facts' minutes)."""
+        return self.dims["dim_date"].select("datetime_id")
+
     def facts(self, dim_keys: dict[str, DataFrame] | None = None) -> DataFrame:
         """Fact rows checked against ``dim_keys`` (by default the feed's own
         dimension builds)."""
@@ -106,16 +110,19 @@ def fact_load_candidates(builds: FeedBuilds, dim_keys: dict[str, DataFrame]) ->
     return constraints.accepted_rows(builds.facts(dim_keys), "fact_invoices")
 
 
-def skip_stored_grains(candidates: DataFrame, stored_facts: DataFrame) -> DataFrame:
+def skip_stored_grains(
+    candidates: DataFrame, stored_facts: DataFrame, minute_keys: DataFrame | None = None
+) -> DataFrame:
     """Candidates whose grain equals no stored fact's grain, whatever the quantity.
 
     Only stored facts inside the candidates' minute range can match, so the
     stored side is first restricted to that range; the filter reaches the
-    Parquet scan, whose row-group statistics skip older loads.
+    Parquet scan, whose row-group statistics skip older loads.  The range is
+    taken from ``minute_keys`` (any superset of the candidates' minute keys,
+    such as the feed's minute lookup) when given, else from the candidates.
     """
-    bounds = candidates.agg(
-        F.min("datetime_id").alias("lo"), F.max("datetime_id").alias("hi")
-    ).first()
+    source = candidates if minute_keys is None else minute_keys
+    bounds = source.agg(F.min("datetime_id").alias("lo"), F.max("datetime_id").alias("hi")).first()
     stored = stored_facts
     if bounds is not None and bounds["lo"] is not None:
         stored = stored.where(F.col("datetime_id").between(bounds["lo"], bounds["hi"]))
@@ -140,10 +147,17 @@ def assign_invoice_keys(rows: DataFrame, start_after: int) -> DataFrame:
 
 
 def new_fact_rows(
-    candidates: DataFrame, stored_facts: DataFrame, mode: str = "new_only"
+    candidates: DataFrame,
+    stored_facts: DataFrame,
+    mode: str = "new_only",
+    minute_keys: DataFrame | None = None,
 ) -> DataFrame:
     """The fact rows a load inserts, keyed after the stored maximum."""
     if mode not in FACT_MODES:
         raise ValueError(f"mode must be one of {FACT_MODES}")
-    rows = candidates if mode == "append" else skip_stored_grains(candidates, stored_facts)
+    rows = (
+        candidates
+        if mode == "append"
+        else skip_stored_grains(candidates, stored_facts, minute_keys)
+    )
     return assign_invoice_keys(rows, largest_key(stored_facts))

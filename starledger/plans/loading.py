@@ -68,7 +68,10 @@ def load_facts(
         dim_keys = loading.dimension_key_sets({t: store.table(t) for t in DIMENSIONS}, {})
     candidates = loading.fact_load_candidates(builds, dim_keys)
     return log.insert(
-        "fact_invoices", loading.new_fact_rows(candidates, store.table("fact_invoices"), mode)
+        "fact_invoices",
+        loading.new_fact_rows(
+            candidates, store.table("fact_invoices"), mode, builds.minute_keys()
+        ),
     )
 
 

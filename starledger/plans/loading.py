@@ -14,10 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.operators import customers, loading, rfm, validation
+from starledger.operators import customers, loading, rfm, star, validation
 from starledger.schemas import DIMENSIONS, WAREHOUSE_TABLES
 from starledger.session import new_run_folder, prepare_session
-from starledger.sources.tables import read_feed
+from starledger.sources.tables import read_feed, read_table
 from starledger.sources.warehouse import LoadLog, WarehouseStore
 
 
@@ -163,9 +163,6 @@ def fact_load_append(spark, data_dir: str, warehouse_dir: str | None = None) ->
 def invoice_key_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows built from the feed, keyed after the largest stored key."""
     prepare_session(spark)
-    from starledger.operators import star
-    from starledger.sources.tables import read_table
-
     facts = star.build_fact_invoices(read_feed(spark, data_dir))
     stored = read_table(spark, data_dir, "fact_invoices")
     return loading.assign_invoice_keys(facts, loading.largest_key(stored))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starledger.operators import customers, rfm, sales
 from starledger.session import prepare_session
-from starledger.sources.tables import Warehouse, read_warehouse
+from starledger.sources.tables import Warehouse, read_warehouse, register_views
 
 
 def _warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -161,8 +161,6 @@ GROUP BY c.country, d.year, d.month
 def query_warehouse(spark: SparkSession, data_dir: str, sql: str) -> DataFrame:
     """Run any SQL statement over the warehouse tables registered as views
     under their own names."""
-    from starledger.sources.tables import register_views
-
     register_views(_warehouse(spark, data_dir))
     return spark.sql(sql)
 

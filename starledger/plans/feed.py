@@ -46,6 +46,12 @@ def raw_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.line_rejects(_feed(spark, data_dir))
 
 
+def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: lines, dated lines and lines invoiced a day or more
+    before the file's delivery day, with the largest gap."""
+    return validation.delivery_lateness(_feed(spark, data_dir))
+
+
 def load_constraint_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's candidate warehouse rows that break a text-width rule, with reasons."""
     return loading.FeedBuilds(_feed(spark, data_dir)).width_rejects()

@@ -87,6 +87,16 @@ def read_raw_csv(
     ).select(*FEED_SCHEMA.fieldNames())
 
 
+def read_raw_folder(spark: SparkSession, root: str, pick: str = "all", **options) -> DataFrame:
+    """The deliveries under ``root``: every file (``pick="all"``) or, in the
+    legacy extract mode, only the file with the greatest path (``"last"``)."""
+    if pick == "all":
+        return read_raw_csv(spark, root, **options)
+    if pick == "last":
+        return latest_delivery(spark, root, **options)
+    raise ValueError("pick must be 'all' or 'last'")
+
+
 def latest_delivery(spark: SparkSession, root: str, **options) -> DataFrame:
     """Legacy extract mode over a delivery folder: only the file with the
     greatest relative path."""

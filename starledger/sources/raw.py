@@ -36,10 +36,12 @@ def read_raw_csv(
     root: str,
     encoding: str = DELIVERY_ENCODING,
     null_tokens: list[str] | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """All CSV deliveries under ``root`` (any depth, any extension) as feed
     rows: the eight declared columns plus ``src_file`` and ``line_no``.
-    A missing or empty folder is an error."""
+    A missing or empty folder is an error.  ``multi_line`` allows quoted
+    fields spanning lines; each file is then read by one task."""
     prepare_session(spark)
     reader = (
         spark.read.schema(RAW_SCHEMA)
@@ -51,6 +53,7 @@ def read_raw_csv(
         .option("ignoreTrailingWhiteSpace", False)
         .option("recursiveFileLookup", True)
         .option("mode", "PERMISSIVE")
+        .option("multiLine", multi_line)
     )
     raw = reader.csv(root)
     if not raw.inputFiles():

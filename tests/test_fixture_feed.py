@@ -174,3 +174,23 @@ def test_empty_delivery_folder_is_an_error(spark, scratch):
     os.makedirs(os.path.join(scratch, "empty"), exist_ok=True)
     with pytest.raises(Exception):
         read_raw_csv(spark, os.path.join(scratch, "empty"))
+
+
+def test_quoted_fields_and_windows_1254_bytes(spark, scratch):
+    root = os.path.join(scratch, "deliveries")
+    # Made-up lines: a quoted field holding a comma and a doubled quote, a
+    # Turkish letter stored as byte 0xDE, a blank-padded country and NA cells.
+    write_delivery(
+        root,
+        "x/y/z.txt",
+        "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country\n"
+        '9001,Q1,"MUG, ""BIG""",2,1/4/2011 10:00,1.25,10,Şile \n'
+        "9002,NA,N/A,,1/4/2011 10:00,,,\n",
+    )
+    rows = read_raw_csv(spark, root).orderBy("line_no").collect()
+    assert rows[0]["Description"] == 'MUG, "BIG"'
+    assert rows[0]["Country"] == "Şile "
+    assert (rows[0]["Quantity"], rows[0]["UnitPrice"], rows[0]["CustomerID"]) == (2, 1.25, 10)
+    assert rows[1]["StockCode"] is None and rows[1]["Description"] is None
+    assert rows[1]["Quantity"] is None and rows[1]["Country"] is None
+    assert rows[0]["src_file"] == "x/y/z.txt"

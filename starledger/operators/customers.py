@@ -80,8 +80,8 @@ def customer_report(
 ) -> DataFrame:
     """Tier, recency and spending ratios per customer.  Recency is anchored
     at the latest minute of the whole minute dimension."""
-    anchor = wh.dim_date.agg(F.max("datetime").alias("_anchor"))
-    m = customer_metrics(wh).crossJoin(F.broadcast(anchor))
+    anchor = wh.dim_date.select(F.max("datetime")).scalar()
+    m = customer_metrics(wh)
     lifespan, sales = F.col("lifespan"), F.col("total_sales")
     segment = (
         F.when((lifespan >= min_months) & (sales > vip_sales), "VIP")
@@ -94,7 +94,7 @@ def customer_report(
         segment.alias("customer_segment"),
         "first_order_date",
         "last_order_date",
-        whole_days(F.col("last_order_date"), F.col("_anchor")).alias("recency"),
+        whole_days(F.col("last_order_date"), anchor).alias("recency"),
         "lifespan",
         "total_orders",
         "total_sales",

@@ -181,12 +181,10 @@ def top_countries_by_quantity(wh: Warehouse, n: int = 10) -> DataFrame:
 
 
 def share_of_total(df: DataFrame, value: str, pct_col: str = "pct") -> DataFrame:
-    """Add ``pct``: 100 x value / the column total, joining the one-row total
-    by broadcast."""
-    total = df.agg(F.sum(value).alias("_share_total"))
-    return df.crossJoin(F.broadcast(total)).withColumn(
-        pct_col, F.try_divide(F.lit(100.0) * F.col(value), F.col("_share_total"))
-    ).drop("_share_total")
+    """Add ``pct``: 100 x value / the column total (an uncorrelated scalar
+    subquery, evaluated once)."""
+    total = df.select(F.sum(value)).scalar()
+    return df.withColumn(pct_col, F.try_divide(F.lit(100.0) * F.col(value), total))
 
 
 def country_quantity_share(wh: Warehouse) -> DataFrame:

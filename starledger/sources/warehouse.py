@@ -14,7 +14,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 from starledger.schemas import TABLE_SCHEMAS, WAREHOUSE_TABLES
 from starledger.sources.tables import Warehouse, read_table, table_path
@@ -30,13 +29,6 @@ class WarehouseStore:
     def path(self, name: str) -> str:
         return table_path(self.root, name)
 
-    def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-            return True
-        except AnalysisException:
-            return False
-
     def create(self) -> "WarehouseStore":
         """Create the four tables if they are absent; existing ones are kept."""
         for name in WAREHOUSE_TABLES:

@@ -111,8 +111,11 @@ def consolidate_lines(feed: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     time, are dropped.  Each stored line counts once; repeats of a product at
     one price add up and negative lines net off (a null quantity counts 0).
 
-    Copies of a line always share its grain, so one hash exchange on the
-    grain serves both the removal of copies and the sum.
+    Copies of a line are removed by grouping on the line itself
+    (``src_file``, ``line_no``), which spreads evenly however large one
+    invoice is; the sum over the grain is then combined map-side first, so a
+    grain holding a huge share of the lines still reaches its final task as
+    one partial sum per partition.
     """
     lines = (
         with_line_minute(feed)
@@ -135,10 +138,8 @@ def consolidate_lines(feed: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
         )
     )
     groups = [f"_per_{c}" for c in per] + FACT_GRAIN
-    one_per_line = (
-        lines.repartition(*FACT_GRAIN)
-        .groupBy(*groups, "src_file", "line_no")
-        .agg(F.first("Quantity").alias("Quantity"))
+    one_per_line = lines.groupBy(*groups, "src_file", "line_no").agg(
+        F.first("Quantity").alias("Quantity")
     )
     summed = one_per_line.groupBy(*groups).agg(
         F.coalesce(F.sum("Quantity"), F.lit(0)).cast("bigint").alias("quantity")

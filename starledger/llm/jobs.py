@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.llm import likelihood_rules, nearest_toxicity, pairwise_quality, site_spread_lines
+from starledger.llm import (
+    likelihood_rules,
+    maxscore_search,
+    nearest_toxicity,
+    pairwise_quality,
+    rank_queue_bpe,
+    site_spread_lines,
+    window_packing,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,3 +65,30 @@ def document_lines_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame
     return site_spread_lines.drop_boilerplate(docs).select(
         "doc_id", "text", F.col("_lines").alias("n_lines"), F.col("_removed").alias("n_removed")
     )
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents packed into sequences of at most 2048 tokens, one row per piece with a digest of its ids."""
+    path = f"{_tokenizers(tokenizer_dir)}/word_bpe_49k.json"
+    return window_packing.piece_digests(window_packing.pack_documents(_table(spark, data_dir, "documents"), path))
+
+
+def _tokenizers(folder: str | None) -> str:
+    return folder or os.environ["TOKENIZER_DIR"]
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best inner products of every 20th vector with all others, in 64ths rounded down."""
+    vectors = _table(spark, data_dir, "embeddings").select(
+        F.col("vec_id").cast("long").alias("id"), maxscore_search.scaled_floor(F.col("embedding"), 64).alias("v")
+    )
+    return maxscore_search.top_matches(vectors, F.col("id") % 20 == 0).select(
+        "query_id", "rank", F.col("id").alias("vec_id"), "score"
+    )
+
+
+def tokenized_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document encoded by byte-level BPE and decoded again, with digests of both."""
+    path = f"{_tokenizers(tokenizer_dir)}/byte_bpe_multi_50k.tiktoken"
+    encoded = rank_queue_bpe.encode_texts(_table(spark, data_dir, "documents"), path)
+    return rank_queue_bpe.decode_digests(encoded, path)

@@ -11,6 +11,7 @@ from starledger.llm import (
     likelihood_rules,
     maxscore_search,
     nearest_toxicity,
+    page_crf,
     pairwise_quality,
     rank_queue_bpe,
     site_spread_lines,
@@ -92,3 +93,8 @@ def tokenized_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     path = f"{_tokenizers(tokenizer_dir)}/byte_bpe_multi_50k.tiktoken"
     encoded = rank_queue_bpe.encode_texts(_table(spark, data_dir, "documents"), path)
     return rank_queue_bpe.decode_digests(encoded, path)
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, without menus, adverts, notices and comments."""
+    return page_crf.extract_pages(_table(spark, data_dir, "pages"))

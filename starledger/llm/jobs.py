@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.llm import (
+    chosen_path_join,
     likelihood_rules,
     maxscore_search,
     nearest_toxicity,
@@ -98,3 +99,8 @@ def tokenized_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str |
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, without menus, adverts, notices and comments."""
     return page_crf.extract_pages(_table(spark, data_dir, "pages"))
+
+
+def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate class and number of links of every document."""
+    return chosen_path_join.near_duplicates(_table(spark, data_dir, "documents"))

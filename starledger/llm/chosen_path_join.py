@@ -255,3 +255,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     names = labelled.groupBy("root").agg(F.min("first_id").alias("class_id"))
     labelled = labelled.join(names, "root").select("key", "class_id", (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links"))
     return described.select("doc_id", "key").join(labelled, "key").select("doc_id", "class_id", "n_links")
+
+
+def keep_one_per_class(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs``, all columns, without near-duplicates.
+
+    Of each class the document with the smallest id stays, and of rows that repeat
+    both id and text one.
+    """
+    first = near_duplicates(docs).filter(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.col("doc_id").alias("_first")).distinct()
+    return (
+        docs.join(first, F.col("doc_id").cast("long").eqNullSafe(F.col("_first")), "left_semi")
+        .withColumn("_text", F.xxhash64("text"))
+        .dropDuplicates(["doc_id", "_text"])
+        .drop("_text")
+    )

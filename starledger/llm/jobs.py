@@ -16,6 +16,7 @@ from starledger.llm import (
     pairwise_quality,
     rank_queue_bpe,
     site_spread_lines,
+    suffix_dedup,
     window_packing,
 )
 
@@ -104,3 +105,10 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class and number of links of every document."""
     return chosen_path_join.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes kept and removed of every document once passages of 100 bytes that start earlier are gone."""
+    return suffix_dedup.cut_repeats(_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )

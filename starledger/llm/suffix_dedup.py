@@ -7,7 +7,7 @@ that other shards hold too go on, once per shard; they are merged by binary sear
 among all that may equal them.
 
 Which strings may repeat is known beforehand.  Every 100-byte string has an anchor,
-the smallest hash among its 32-byte parts; equal strings have equal anchors.  Text
+the smallest hash among its 24-byte parts; equal strings have equal anchors.  Text
 whose anchors occur once needs no sorting and never leaves its shard.
 """
 
@@ -27,7 +27,7 @@ from starledger.llm.token_cache import ragged
 from starledger.llm.word_arrays import mix
 
 LENGTH = 100
-_PART = 32
+_PART = 24
 SHARD_BYTES = 4 << 20
 _ODD = np.random.default_rng(3).integers(0, 1 << 63, 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -58,8 +58,8 @@ def anchor_runs(texts: list[bytes]) -> Runs:
     data = _padded(texts, LENGTH + 16)
     loads, total = _loads(data), int(size.sum())
     low = np.zeros(total + LENGTH - _PART + 1, dtype=np.uint64)
-    n = min(len(low), len(loads) - 24)
-    for i in range(4):
+    n = min(len(low), len(loads) - _PART + 8)
+    for i in range(_PART // 8):
         low[:n] += loads[8 * i : 8 * i + n] * _ODD[i]
     low ^= low >> np.uint64(32)
     low *= _ODD[4]
@@ -176,17 +176,20 @@ _FOUND = pa.schema(
 )
 
 
-def search_shard(doc_ids: np.ndarray, keys: np.ndarray, texts: list[bytes], shared: np.ndarray) -> pa.Table:
+def search_shard(doc_ids: np.ndarray, keys: np.ndarray, texts: list[bytes], shared: np.ndarray, copied: dict[str, np.ndarray]) -> pa.Table:
     """Spans of a shard that start earlier in it, and the other strings whose anchors are ``shared``.
 
+    Texts with a key in ``copied`` equal one in a document with a smaller id, maybe in
+    another shard; ``copied`` has those keys and ids.
+
     Rows of the first kind have no ``bytes``; in the others ``start`` is where the
     bytes begin.
     """
     order = np.lexsort((keys, doc_ids))
     doc_ids, keys, texts = doc_ids[order], keys[order], [texts[i] for i in order]
     # A copy of an earlier text goes whole, so it needs no further look.
-    first: dict[bytes, int] = {}
-    copies = [i for i, t in enumerate(texts) if doc_ids[first.setdefault(t, i)] < doc_ids[i] and len(t) >= LENGTH]
+    known = set(zip(copied["key"].tolist(), copied["doc_id"].tolist(), strict=True))
+    copies = [i for i, k in enumerate(zip(keys.tolist(), doc_ids.tolist(), strict=True)) if k in known and len(texts[i]) >= LENGTH]
     own = np.ones(len(texts), dtype=bool)
     own[copies] = False
     own = np.flatnonzero(own)
@@ -274,9 +277,13 @@ def _identified(docs: DataFrame, *others: Column) -> DataFrame:
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Spans (doc_id, key, start, end) of bytes in 100-byte strings that start earlier; they may overlap."""
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    described = staged(docs.select("doc_id", "key", F.octet_length("text").alias("size")), "sizes")
+    total = described.agg(F.sum("size")).first()[0] or 0
     shards = max(1, -(-total // SHARD_BYTES))
-    dealt = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id", "key"), F.lit(shards)).cast("int"))
+    shard = F.pmod(F.xxhash64("doc_id", "key"), F.lit(shards)).cast("int").alias("shard")
+    dealt = docs.select("*", shard)
+    firsts = described.groupBy("key", "size").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n > 1")
+    copies = described.join(firsts, ["key", "size"]).filter("doc_id > first").select("key", "doc_id", shard)
     pair = pa.schema([("anchor", pa.int64()), ("shard", pa.int32())])
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -307,28 +314,32 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     def search(own: pa.Table, others: pa.Table) -> pa.Table:
         texts = [t.as_buffer().to_pybytes() for t in own["text"].cast(pa.large_string()).cast(pa.large_binary())]
-        anchor = others["anchor"].to_numpy().view(np.uint64)
-        return search_shard(own["doc_id"].to_numpy(), own["key"].to_numpy(), texts, anchor)
+        anchor, is_copy = others["anchor"].to_numpy(), others["copy"].is_valid().to_numpy()
+        copied = {"key": anchor[is_copy], "doc_id": others["copy"].drop_null().to_numpy()}
+        return search_shard(
+            own["doc_id"].to_numpy(), own["key"].to_numpy(), texts, anchor[~is_copy].view(np.uint64), copied
+        )
+
+    # One side of the shard's search: anchors that other shards have, and keys and ids of copies.
+    known = shared.withColumn("copy", F.lit(None).cast("long")).union(copies.select("key", "shard", "doc_id"))
 
     found = staged(
-        dealt.groupBy("shard").cogroup(shared.groupBy("shard"))
+        dealt.groupBy("shard").cogroup(known.groupBy("shard"))
         .applyInArrow(search, "doc_id long, key long, start long, end long, anchor long, bytes binary"),
         "spans",
     )
-    runs = (
-        found.filter("bytes is not null").groupBy("anchor")
-        .agg(F.collect_list(F.struct("doc_id", "key", "start", "bytes")).alias("runs")).filter(F.size("runs") > 1).select("runs")
-    )
     span = pa.schema([(n, pa.int64()) for n in ("doc_id", "key", "start", "end")])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            flat = batch.column("runs").flatten()
-            ids, keys, starts = (flat.field(n).to_numpy() for n in ("doc_id", "key", "start"))
-            run, start = merge_shards(ids, starts, flat.field("bytes").to_pylist())
+        runs = pa.Table.from_batches(batches) if (batches := list(batches)) else None
+        if runs:
+            ids, keys, starts = (runs[n].to_numpy() for n in ("doc_id", "key", "start"))
+            run, start = merge_shards(ids, starts, runs["bytes"].to_pylist())
             run, start, end = _spans(run, start)
             yield batch_of(span, [ids[run], keys[run], start, end])
 
+    # All runs that may hold equal strings meet in one partition, each shard sending a string once.
+    runs = found.filter("bytes is not null").select("doc_id", "key", "start", "bytes", "anchor").repartition(parts, "anchor").drop("anchor")
     spans = found.filter("bytes is null").select("doc_id", "key", "start", "end")
     return spans.union(runs.mapInArrow(merge, "doc_id long, key long, start long, end long"))
 

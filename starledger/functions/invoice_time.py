@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 # e.g. 3/14/2022 9:05.  The pattern is applied strictly: a real calendar date,
 # hour 0-23 and minute 00-59, nothing before or after.
 INVOICE_TIME_FORMAT = "M/d/yyyy H:mm"
+INVOICE_TIME_DIGITS = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}$"
 
 # English weekday names, Sunday first as numbered by dayofweek().
 WEEKDAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
@@ -22,7 +23,9 @@ def invoice_minute(text: Column) -> Column:
     real calendar time in ``M/d/yyyy H:mm`` form.  The jobs run with a UTC
     session zone (see :mod:`starledger.session`), so the parsed instant and
     the zone-less minute read the same."""
-    return F.try_to_timestamp(text, F.lit(INVOICE_TIME_FORMAT)).cast("timestamp_ntz")
+    # The parser alone would accept further digits and signs.
+    digits = F.when(text.rlike(INVOICE_TIME_DIGITS), text)
+    return F.try_to_timestamp(digits, F.lit(INVOICE_TIME_FORMAT)).cast("timestamp_ntz")
 
 
 def minute_key(ts: Column) -> Column:

@@ -88,19 +88,23 @@ def feed_width_rejects(feed: DataFrame) -> DataFrame:
 def new_dimension_rows(candidates: DataFrame, stored: DataFrame, table: str) -> DataFrame:
     """Candidates whose key the stored dimension lacks (exact match)."""
     key = TABLE_KEYS[table]
-    stored_keys = stored.select(key).where(F.col(key).isNotNull()).distinct()
+    stored_keys = stored.select(key).where(F.col(key).isNotNull())
     return candidates.join(stored_keys, key, "left_anti")
 
 
 def dimension_key_sets(stored: dict[str, DataFrame], added: dict[str, DataFrame]):
-    """Keys each dimension holds once ``added`` rows join the stored ones."""
+    """Keys each dimension holds once ``added`` rows join the stored ones.
+
+    They may repeat: they only serve semi joins, which Spark can split where one
+    key is very frequent, but not behind a ``distinct``.
+    """
     keys = {}
     for table in DIMENSION_BUILDS:
         key = TABLE_KEYS[table]
         frame = stored[table].select(key)
         if table in added:
             frame = frame.unionByName(added[table].select(key))
-        keys[table] = frame.distinct()
+        keys[table] = frame
     return keys
 
 

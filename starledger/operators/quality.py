@@ -93,7 +93,7 @@ def orphan_facts(wh: Warehouse) -> DataFrame:
     a null foreign key is always an orphan."""
     frames = []
     for col, (dim, label) in FACT_FOREIGN_KEYS.items():
-        keys = wh.table(dim).select(F.col(TABLE_KEYS[dim]).alias(col)).distinct()
+        keys = wh.table(dim).select(F.col(TABLE_KEYS[dim]).alias(col))
         frames.append(
             wh.fact_invoices.select("invoice_key", col)
             .join(keys, col, "left_anti")
@@ -125,9 +125,16 @@ def constraint_violations(wh: Warehouse) -> DataFrame:
             F.count_if(F.length(F.col(c)) > w).alias(f"{c}_too_long")
             for c, w in TEXT_WIDTHS[table].items()
         ]
-        row = df.agg(*per_row)
-        for reason in ["null_key"] + [f"{c}_too_long" for c in TEXT_WIDTHS[table]]:
-            frames.append(_violation(table, reason, row.select(F.col(reason).alias("violations"))))
+        reasons = ["null_key"] + [f"{c}_too_long" for c in TEXT_WIDTHS[table]]
+        counts = [
+            F.struct(
+                F.lit(table).alias("table_name"),
+                F.lit(reason).alias("reason"),
+                F.col(reason).cast("bigint").alias("violations"),
+            )
+            for reason in reasons
+        ]
+        frames.append(df.agg(*per_row).select(F.inline(F.array(*counts))))
         dup = (
             df.where(F.col(key).isNotNull())
             .groupBy(key)
@@ -137,7 +144,7 @@ def constraint_violations(wh: Warehouse) -> DataFrame:
         )
         frames.append(_violation(table, "duplicate_key", dup))
     for col, (dim, label) in FACT_FOREIGN_KEYS.items():
-        keys = wh.table(dim).select(F.col(TABLE_KEYS[dim]).alias(col)).distinct()
+        keys = wh.table(dim).select(F.col(TABLE_KEYS[dim]).alias(col))
         missing = (
             wh.fact_invoices.select(col)
             .where(F.col(col).isNotNull())

@@ -50,40 +50,11 @@ def with_calendar_parts(
     )
 
 
-def invoice_time_lookup(feed: DataFrame) -> DataFrame:
-    """Distinct valid invoice-time texts with their minute and minute key.
-
-    Each distinct text is parsed once.  The lookup is bounded by the number
-    of distinct invoice minutes, not by the feed, so joining it back to the
-    lines is normally a broadcast join; adaptive execution falls back to a
-    shuffle join when its measured size exceeds the broadcast threshold.
-    """
-    texts = (
-        feed.where(F.col("InvoiceDate").isNotNull())
-        .groupBy("InvoiceDate")
-        .agg(F.count(F.lit(1)).alias("_lines"))
-    )
-    # Tying the parse to the aggregate's output keeps the optimizer from
-    # pushing the validity filter below the aggregate, where it would parse
-    # every line instead of every distinct text.
-    parsed = F.when(F.col("_lines") > 0, invoice_minute(F.col("InvoiceDate")))
-    return (
-        texts.select("InvoiceDate", parsed.alias("datetime"))
-        .where(F.col("datetime").isNotNull())
-        .withColumn("datetime_id", minute_key(F.col("datetime")))
-    )
-
-
 def build_dim_date(feed: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     """One row per distinct valid invoice minute over every line of the feed,
     whatever its other columns."""
-    lookup = invoice_time_lookup(feed)
-    if per:
-        texts = feed.select(*per, "InvoiceDate").distinct()
-        minutes = texts.join(lookup, "InvoiceDate").select(*per, "datetime").distinct()
-    else:
-        minutes = lookup.select("datetime").distinct()
-    return with_calendar_parts(minutes, per=per)
+    minutes = feed.select(*per, invoice_minute(F.col("InvoiceDate")).alias("datetime"))
+    return with_calendar_parts(minutes.where(F.col("datetime").isNotNull()).distinct(), per=per)
 
 
 def build_dim_product(feed: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
@@ -100,8 +71,8 @@ def build_dim_product(feed: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
 
 def with_line_minute(feed: DataFrame) -> DataFrame:
     """Add ``datetime_id`` to lines with a valid invoice time; other lines drop out."""
-    lookup = invoice_time_lookup(feed).select("InvoiceDate", "datetime_id")
-    return feed.join(lookup, "InvoiceDate")
+    key = minute_key(invoice_minute(F.col("InvoiceDate")))
+    return feed.withColumn("datetime_id", key).where(F.col("datetime_id").isNotNull())
 
 
 def consolidate_lines(feed: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
@@ -158,7 +129,10 @@ def fact_candidates(
     key sets; ``total = quantity * price``.  A cancellation is never set
     against an earlier invoice, so revenue is gross."""
     kept = consolidated.where(
-        (F.col("customer_id") > 0) & (F.col("quantity") > 0) & (F.col("price") > 0)
+        (F.col("customer_id") > 0)
+        & (F.col("quantity") > 0)
+        & (F.col("price") > 0)
+        & ~F.isnan("price")
     )
     kept = (
         kept.join(date_keys.select("datetime_id"), "datetime_id", "left_semi")

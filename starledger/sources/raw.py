@@ -10,9 +10,9 @@ the same file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DataType, DoubleType, StringType, StructField, StructType
 from pyspark.sql.window import Window
 
 from starledger.schemas import FEED_SCHEMA, RAW_SCHEMA
@@ -31,20 +31,52 @@ def _qualified(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(hpath).toString().rstrip("/")
 
 
+def _delivered_files(spark: SparkSession, root: str) -> list[str]:
+    """Qualified paths of all files under ``root``; an error if there are none.
+
+    Spark skips files whose name starts with ``_`` or ``.``, so such a delivery is an
+    error too, rather than lost lines.  Checksums and markers of writers don't count.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    listing, files = store.listFiles(path, True), []
+    while listing.hasNext():
+        files.append(listing.next().getPath().toString())
+    names = {f: f.rsplit("/", 1)[1] for f in files}
+    files = [f for f in files if names[f] != "_SUCCESS" and not (names[f][0] == "." and names[f].endswith(".crc"))]
+    if hidden := [f for f in files if names[f][0] in "_."]:
+        raise ValueError(f"deliveries with hidden names can't be read: {', '.join(sorted(hidden)[:10])}")
+    if not files:
+        raise FileNotFoundError(f"no delivered files under {root}")
+    return files
+
+
+def _number(text: Column, kind: DataType) -> Column:
+    """A cell as ``kind``; whole numbers may be written with decimals (17850.0)."""
+    if isinstance(kind, DoubleType):
+        value = text.try_cast("double")
+        return F.when(~F.isnan(value), value)
+    value = text.try_cast("decimal(38,6)")
+    return F.when(value == F.floor(value), value).try_cast(kind)
+
+
 def read_raw_csv(
     spark: SparkSession,
     root: str,
     encoding: str = DELIVERY_ENCODING,
     null_tokens: list[str] | None = None,
-    multi_line: bool = False,
+    multi_line: bool = True,
+    only: str | None = None,
 ) -> DataFrame:
     """All CSV deliveries under ``root`` (any depth, any extension) as feed
     rows: the eight declared columns plus ``src_file`` and ``line_no``.
-    A missing or empty folder is an error.  ``multi_line`` allows quoted
-    fields spanning lines; each file is then read by one task."""
+    A missing or empty folder is an error, and so are files with hidden names.
+    ``multi_line`` allows quoted fields spanning lines; each file is then read by
+    one task, while without it large files are split.  ``only`` reads one file
+    under the root."""
     prepare_session(spark)
     reader = (
-        spark.read.schema(RAW_SCHEMA)
+        spark.read.schema(StructType([StructField(c, StringType()) for c in RAW_SCHEMA.fieldNames()]))
         .option("header", True)
         .option("encoding", encoding)
         .option("quote", '"')
@@ -55,9 +87,9 @@ def read_raw_csv(
         .option("mode", "PERMISSIVE")
         .option("multiLine", multi_line)
     )
-    raw = reader.csv(root)
-    if not raw.inputFiles():
-        raise FileNotFoundError(f"no delivered files under {root}")
+    if only is None:
+        _delivered_files(spark, root)
+    raw = reader.csv(only or root)
     prefix = _qualified(spark, root) + "/"
     tokens = NULL_TOKENS if null_tokens is None else null_tokens
 
@@ -78,11 +110,12 @@ def read_raw_csv(
 
     cols = []
     for field in RAW_SCHEMA.fields:
-        c = F.col(field.name)
-        if isinstance(field.dataType, StringType):
-            c = F.when(~c.isin(*tokens), c)
+        c = F.when(~F.col(field.name).isin(*tokens), F.col(field.name))
+        if not isinstance(field.dataType, StringType):
+            c = _number(c, field.dataType)
         cols.append(c.alias(field.name))
-    path_text = F.col("_path")
+    # Paths come percent-encoded, but with plus signs as they are.
+    path_text = F.url_decode(F.replace(F.col("_path"), F.lit("+"), F.lit("%2B")))
     relative = F.when(path_text.startswith(prefix), F.substring(path_text, len(prefix) + 1, 1 << 30))
     line_no = (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("bigint")
     return numbered.select(
@@ -102,7 +135,5 @@ def read_raw_folder(spark: SparkSession, root: str, pick: str = "all", **options
 
 def latest_delivery(spark: SparkSession, root: str, **options) -> DataFrame:
     """Legacy extract mode over a delivery folder: only the file with the
-    greatest relative path."""
-    feed = read_raw_csv(spark, root, **options)
-    last = feed.agg(F.max("src_file").alias("m")).first()["m"]
-    return feed.where(F.col("src_file") == F.lit(last))
+    greatest relative path is read."""
+    return read_raw_csv(spark, root, only=max(_delivered_files(spark, root)), **options)

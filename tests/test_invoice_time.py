@@ -31,7 +31,7 @@ parts = st.tuples(
 texts = st.one_of(
     parts.map(lambda p: f"{p[0]}/{p[1]}/{p[2]} {p[3]}:{p[4]:02d}"),
     parts.map(lambda p: f"{p[1]}/{p[0]}/{p[2]} {p[3]}:{p[4]}"),
-    st.sampled_from(["", "N/A", "#VALUE!", "2022-13-01 09:00", " 1/3/2022 9:15", "1/3/2022 9:15 "]),
+    st.sampled_from(["", "N/A", "#VALUE!", "2022-13-01 09:00", " 1/3/2022 9:15", "1/3/2022 9:15 ", "001/3/2022 9:15", "1/3/+12022 9:15"]),
 )
 
 

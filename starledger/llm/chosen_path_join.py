@@ -67,16 +67,17 @@ def signatures(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _described(docs: DataFrame) -> DataFrame:
-    """Key, shingle count and signature of every document."""
-    schema = pa.schema([("doc_id", pa.int64()), ("key", pa.int64()), ("size", pa.int64()), ("signature", pa.binary())])
+    """Key, shingle count and signature of every document, and a hash of its exact text."""
+    schema = pa.schema([("doc_id", pa.int64()), ("hash", pa.int64()), ("key", pa.int64()), ("size", pa.int64()), ("signature", pa.binary())])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_chunks(batches):
             grams, first, keys = shingle_sets(words_of(texts))
             rows = [r.tobytes() for r in signatures(grams, first)]
-            yield batch_of(schema, [batch.column("doc_id"), keys.view(np.int64), np.diff(first), rows])
+            yield batch_of(schema, [batch.column("doc_id"), batch.column("hash"), keys.view(np.int64), np.diff(first), rows])
 
-    return keyed_texts(docs).mapInArrow(describe, "doc_id long, key long, size long, signature binary")
+    hashed = keyed_texts(docs).withColumn("hash", F.xxhash64("text"))
+    return hashed.mapInArrow(describe, "doc_id long, hash long, key long, size long, signature binary")
 
 
 def _paths(rows: DataFrame, runs: int = 0) -> DataFrame:
@@ -237,6 +238,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     are equal, so documents without words (null texts too) form one class; texts of
     one to four words match only equal ones.  Repeated rows count as documents.
     """
+    return _classified(docs).select("doc_id", "class_id", "n_links")
+
+
+def _classified(docs: DataFrame) -> DataFrame:
+    """Class (``root`` and ``class_id``) and links of every document, with the hash of its text."""
     described = staged(_described(docs), "shingles")
     texts = staged(
         described.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("size").alias("size"), F.first("signature").alias("signature")),
@@ -253,8 +259,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .withColumn("root", F.coalesce("root", "key"))
     )
     names = labelled.groupBy("root").agg(F.min("first_id").alias("class_id"))
-    labelled = labelled.join(names, "root").select("key", "class_id", (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links"))
-    return described.select("doc_id", "key").join(labelled, "key").select("doc_id", "class_id", "n_links")
+    labelled = labelled.join(names, "root").select("key", "root", "class_id", (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links"))
+    return described.select("doc_id", "hash", "key").join(labelled, "key").drop("key")
 
 
 def keep_one_per_class(docs: DataFrame) -> DataFrame:
@@ -263,10 +269,8 @@ def keep_one_per_class(docs: DataFrame) -> DataFrame:
     Of each class the document with the smallest id stays, and of rows that repeat
     both id and text one.
     """
-    first = near_duplicates(docs).filter(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.col("doc_id").alias("_first")).distinct()
-    return (
-        docs.join(first, F.col("doc_id").cast("long").eqNullSafe(F.col("_first")), "left_semi")
-        .withColumn("_text", F.xxhash64("text"))
-        .dropDuplicates(["doc_id", "_text"])
-        .drop("_text")
-    )
+    own = _classified(docs).filter(F.col("doc_id").eqNullSafe(F.col("class_id")))
+    first = own.groupBy("root").agg(F.min(F.struct("doc_id", "hash")).alias("_first")).select("_first")
+    text = F.xxhash64(F.coalesce("text", F.lit("")))
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_first.doc_id")) & (text == F.col("_first.hash"))
+    return docs.join(first, same, "left_semi").withColumn("_text", text).dropDuplicates(["doc_id", "_text"]).drop("_text")

@@ -43,25 +43,31 @@ def within_widths(table: str) -> Column:
     return ok
 
 
-def width_rejects(candidates: DataFrame, table: str) -> DataFrame:
-    """One row per rejected candidate and broken rule: table_name,
-    key_value and reason (``<column>_too_long``)."""
-    reasons = F.array(
-        *[
-            F.when(_too_long(col, width), F.lit(f"{col}_too_long"))
-            for col, width in TEXT_WIDTHS[table].items()
-        ]
-    )
-    return (
-        candidates.where(~within_widths(table))
-        .select(
-            F.lit(table).alias("table_name"),
-            candidate_key_text(table).alias("key_value"),
-            F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("reason"),
-        )
+def broken_widths(table: str) -> Column:
+    """The width rules a row of ``table`` breaks, as an array of ``<column>_too_long``."""
+    reasons = [
+        F.when(_too_long(col, width), F.lit(f"{col}_too_long"))
+        for col, width in TEXT_WIDTHS[table].items()
+    ]
+    return F.array_compact(F.array(*reasons))
+
+
+def width_rejects(candidates: DataFrame, table: str, per: tuple[str, ...] = ()) -> DataFrame:
+    """One row per rejected candidate and broken rule: table_name, key_value
+    and reason, after the columns named in ``per``."""
+    return candidates.where(~within_widths(table)).select(
+        *per,
+        F.lit(table).alias("table_name"),
+        candidate_key_text(table).alias("key_value"),
+        F.explode(broken_widths(table)).alias("reason"),
     )
 
 
+def rejected_rows(candidates: DataFrame, table: str) -> DataFrame:
+    """Candidates of ``table`` that break a width rule."""
+    return candidates.where(~within_widths(table))
+
+
 def accepted_rows(candidates: DataFrame, table: str) -> DataFrame:
     """Candidates of ``table`` that break no width rule."""
     return candidates.where(within_widths(table))

@@ -8,13 +8,15 @@ stored key, in grain order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
 from pyspark import StorageLevel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.operators import constraints, star
 from starledger.operators.ranking import with_global_rank
-from starledger.schemas import FACT_COLUMNS, FACT_GRAIN, TABLE_KEYS
+from starledger.schemas import FACT_COLUMNS, FACT_FOREIGN_KEYS, FACT_GRAIN, TABLE_KEYS
 
 DIMENSION_BUILDS = {
     "dim_customer": star.build_dim_customer,
@@ -25,11 +27,6 @@ DIMENSION_BUILDS = {
 FACT_MODES = ("new_only", "append")
 
 
-def accepted_dimension_candidates(feed: DataFrame, table: str) -> DataFrame:
-    """The dimension rows the feed offers, less those breaking a width rule."""
-    return constraints.accepted_rows(DIMENSION_BUILDS[table](feed), table)
-
-
 class FeedBuilds:
     """The dimension builds and the line consolidation of one feed, computed
     once per load run and kept (memory, spilling to disk) for the quarantine,
@@ -47,27 +44,29 @@ class FeedBuilds:
     def accepted(self, table: str) -> DataFrame:
         return constraints.accepted_rows(self.dims[table], table)
 
+    def rejected(self, table: str) -> DataFrame:
+        return constraints.rejected_rows(self.dims[table], table)
+
     def minute_keys(self) -> DataFrame:
         """Minute keys of the feed (a superset of its facts' minutes)."""
         return self.dims["dim_date"].select("datetime_id")
 
-    def facts(self, dim_keys: dict[str, DataFrame] | None = None) -> DataFrame:
-        """Fact rows checked against ``dim_keys`` (by default the feed's own
-        dimension builds)."""
-        keys = dim_keys or self.dims
+    def facts(self, dim_keys: dict[str, DataFrame]) -> DataFrame:
+        """Fact rows whose three keys are in ``dim_keys``."""
         return star.fact_candidates(
-            self.consolidated, keys["dim_customer"], keys["dim_date"], keys["dim_product"]
+            self.consolidated, dim_keys["dim_customer"], dim_keys["dim_date"], dim_keys["dim_product"]
         )
 
-    def width_rejects(self) -> DataFrame:
-        """Width-rule rejects among the rows the feed offers each table: the
-        three dimension builds and the fact rows checked against them."""
-        frames = [constraints.width_rejects(df, t) for t, df in self.dims.items()]
-        frames.append(constraints.width_rejects(self.facts(), "fact_invoices"))
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+    def fact_rejects(self, dim_keys: dict[str, DataFrame]) -> DataFrame:
+        """What :func:`fact_rejects` finds among the feed's sales."""
+        rejected = {table: self.rejected(table) for table in self.dims}
+        return fact_rejects(star.positive_sales(self.consolidated), dim_keys, rejected)
+
+    def width_rejects(self, tables=tuple(DIMENSION_BUILDS)) -> DataFrame:
+        """Width-rule rejects among the rows the feed offers the dimensions."""
+        return reduce(
+            DataFrame.unionByName, [constraints.width_rejects(self.dims[t], t) for t in tables]
+        )
 
     def release(self) -> None:
         for df in list(self.dims.values()) + [self.consolidated]:
@@ -78,11 +77,7 @@ def feed_width_rejects(feed: DataFrame) -> DataFrame:
     """Width-rule rejects among the rows the feed offers each table."""
     builds = {table: build(feed) for table, build in DIMENSION_BUILDS.items()}
     builds["fact_invoices"] = star.build_fact_invoices(feed)
-    frames = [constraints.width_rejects(df, t) for t, df in builds.items()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return reduce(DataFrame.unionByName, [constraints.width_rejects(df, t) for t, df in builds.items()])
 
 
 def new_dimension_rows(candidates: DataFrame, stored: DataFrame, table: str) -> DataFrame:
@@ -92,20 +87,36 @@ def new_dimension_rows(candidates: DataFrame, stored: DataFrame, table: str) ->
     return candidates.join(stored_keys, key, "left_anti")
 
 
-def dimension_key_sets(stored: dict[str, DataFrame], added: dict[str, DataFrame]):
-    """Keys each dimension holds once ``added`` rows join the stored ones.
+def fact_rejects(
+    sales: DataFrame, dim_keys: dict[str, DataFrame], rejected: dict[str, DataFrame]
+) -> DataFrame:
+    """Why consolidated sales cannot become facts, one row per sale and reason.
 
-    They may repeat: they only serve semi joins, which Spark can split where one
-    key is very frequent, but not behind a ``distinct``.
+    ``missing_customer``, ``missing_date`` and ``missing_product``: the key is not
+    in ``dim_keys``; ``dimension_rejected`` tells whether the feed did offer that
+    dimension row and it is among the ``rejected`` ones.  ``<column>_too_long``: a
+    text is too wide for the fact table.  Sales without a reason are absent.
     """
-    keys = {}
-    for table in DIMENSION_BUILDS:
-        key = TABLE_KEYS[table]
-        frame = stored[table].select(key)
-        if table in added:
-            frame = frame.unionByName(added[table].select(key))
-        keys[table] = frame
-    return keys
+    frames = [
+        sales.select("*", F.explode(constraints.broken_widths("fact_invoices")).alias("reason"))
+        .withColumn("dimension_rejected", F.lit(False))
+    ]
+    for key, (dim, label) in FACT_FOREIGN_KEYS.items():
+        offered = rejected[dim].select(key, F.lit(True).alias("_offered"))
+        frames.append(
+            sales.join(dim_keys[dim].select(key), key, "left_anti")
+            .join(offered, key, "left")
+            .withColumn("reason", F.lit(f"missing_{label}"))
+            .withColumn("dimension_rejected", F.coalesce("_offered", F.lit(False)))
+            .drop("_offered")
+        )
+    return reduce(DataFrame.unionByName, frames).select(
+        *FACT_GRAIN,
+        "reason",
+        "dimension_rejected",
+        "quantity",
+        (F.col("quantity").cast("double") * F.col("price")).alias("total"),
+    )
 
 
 def fact_load_candidates(builds: FeedBuilds, dim_keys: dict[str, DataFrame]) -> DataFrame:

@@ -118,6 +118,16 @@ def consolidate_lines(feed: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     return summed.select(*[F.col(f"_per_{c}").alias(c) for c in per], *FACT_GRAIN, "quantity")
 
 
+def positive_sales(consolidated: DataFrame) -> DataFrame:
+    """Consolidated groups with a positive customer, quantity and price after the sum."""
+    return consolidated.where(
+        (F.col("customer_id") > 0)
+        & (F.col("quantity") > 0)
+        & (F.col("price") > 0)
+        & ~F.isnan("price")
+    )
+
+
 def fact_candidates(
     consolidated: DataFrame,
     customer_keys: DataFrame,
@@ -128,14 +138,9 @@ def fact_candidates(
     price after the sum, and all three keys present in the given dimension
     key sets; ``total = quantity * price``.  A cancellation is never set
     against an earlier invoice, so revenue is gross."""
-    kept = consolidated.where(
-        (F.col("customer_id") > 0)
-        & (F.col("quantity") > 0)
-        & (F.col("price") > 0)
-        & ~F.isnan("price")
-    )
     kept = (
-        kept.join(date_keys.select("datetime_id"), "datetime_id", "left_semi")
+        positive_sales(consolidated)
+        .join(date_keys.select("datetime_id"), "datetime_id", "left_semi")
         .join(product_keys.select("product_id"), "product_id", "left_semi")
         .join(customer_keys.select("customer_id"), "customer_id", "left_semi")
     )

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.operators import loading, quality, star, validation
-from starledger.session import prepare_session
+from starledger.session import new_run_folder, prepare_session
 from starledger.sources.tables import read_feed
+from starledger.sources.warehouse import WarehouseStore
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +42,14 @@ def fact_invoices_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.build_fact_invoices(_feed(spark, data_dir))
 
 
-def raw_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines that cannot become warehouse rows, one row per failed rule."""
-    return validation.line_rejects(_feed(spark, data_dir))
+def raw_line_validation(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Lines that cannot become warehouse rows, one row per failed rule, also kept in
+    the side table ``quarantine_lines`` of the warehouse (by default a fresh one)."""
+    rejects = validation.line_rejects(_feed(spark, data_dir))
+    store = WarehouseStore(spark, warehouse_dir or new_run_folder(spark, "quarantine"))
+    return store.new_load_log().quarantine("quarantine_lines", rejects)
 
 
 def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,9 @@
 """Warehouse loads: the daily run, single-table loads and a full rebuild.
 
 Each job reads the landed feed and loads it into a warehouse root.  When no
-``warehouse_dir`` is given, the job works on a fresh working copy of the
-warehouse stored in ``data_dir`` (placed under the session's checkpoint
-folder), so the stored snapshot is never modified and the job shows exactly
-what a load would insert.
+``warehouse_dir`` is given, the warehouse stored in ``data_dir`` is read in place
+and new rows go to a fresh folder under the session's checkpoint folder, so the
+stored tables are never modified and the job shows exactly what a load would insert.
 """
 
 from __future__ import annotations
@@ -12,10 +11,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starledger.operators import customers, loading, rfm, star, validation
-from starledger.schemas import DIMENSIONS, WAREHOUSE_TABLES
+from starledger.schemas import DIMENSIONS, TABLE_KEYS, WAREHOUSE_TABLES
 from starledger.session import new_run_folder, prepare_session
 from starledger.sources.tables import read_feed, read_table
 from starledger.sources.warehouse import LoadLog, WarehouseStore
@@ -33,19 +31,6 @@ class LoadResult:
         return spark.createDataFrame(rows, f"table_name string, {column} bigint")
 
 
-def quarantine(store: WarehouseStore, log: LoadLog, builds: loading.FeedBuilds, tables=None) -> None:
-    """Record this run's rejected lines and width-rule rejects with reasons
-    (for ``tables`` only, when given)."""
-    run = F.lit(log.run_id).alias("load_run")
-    store.append_side_table(
-        "quarantine_lines", validation.line_rejects(builds.feed).select("*", run)
-    )
-    rejects = builds.width_rejects()
-    if tables is not None:
-        rejects = rejects.where(F.col("table_name").isin(*tables))
-    store.append_side_table("quarantine_rows", rejects.select("*", run))
-
-
 def load_dimension(
     store: WarehouseStore, log: LoadLog, builds: loading.FeedBuilds, table: str
 ) -> DataFrame:
@@ -55,23 +40,17 @@ def load_dimension(
 
 
 def load_facts(
-    store: WarehouseStore,
-    log: LoadLog,
-    builds: loading.FeedBuilds,
-    mode: str = "new_only",
-    dim_keys: dict[str, DataFrame] | None = None,
+    store: WarehouseStore, log: LoadLog, builds: loading.FeedBuilds, mode: str = "new_only"
 ) -> DataFrame:
-    """Insert the feed's fact rows, numbered after the stored keys; return them.
-    The dimension check uses the stored dimension tables unless ``dim_keys``
-    is given."""
-    if dim_keys is None:
-        dim_keys = loading.dimension_key_sets({t: store.table(t) for t in DIMENSIONS}, {})
-    candidates = loading.fact_load_candidates(builds, dim_keys)
+    """Insert the feed's fact rows, checked against the stored dimensions and
+    numbered after the stored keys; return them.  Every sale that cannot become a
+    fact goes to the side table ``quarantine_facts`` with its reasons."""
+    dims = {t: store.table(t) for t in DIMENSIONS}
+    log.quarantine("quarantine_facts", builds.fact_rejects(dims))
+    candidates = loading.fact_load_candidates(builds, dims)
+    stored = store.table("fact_invoices")
     return log.insert(
-        "fact_invoices",
-        loading.new_fact_rows(
-            candidates, store.table("fact_invoices"), mode, builds.minute_keys()
-        ),
+        "fact_invoices", loading.new_fact_rows(candidates, stored, mode, builds.minute_keys())
     )
 
 
@@ -83,19 +62,21 @@ def run_daily_load(store: WarehouseStore, feed: DataFrame, mode: str = "new_only
     log = store.new_load_log()
     builds = loading.FeedBuilds(feed)
     try:
-        quarantine(store, log, builds)
+        log.quarantine("quarantine_lines", validation.line_rejects(feed))
+        log.quarantine("quarantine_rows", builds.width_rejects())
         inserted = {t: load_dimension(store, log, builds, t) for t in DIMENSIONS}
         inserted["fact_invoices"] = load_facts(store, log, builds, mode)
     finally:
         builds.release()
-    return LoadResult(inserted, {t: df.count() for t, df in inserted.items()})
+    log.report()
+    return LoadResult(inserted, log.counts)
 
 
 def _store(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> WarehouseStore:
     prepare_session(spark)
     if warehouse_dir is not None:
         return WarehouseStore(spark, warehouse_dir).create()
-    return WarehouseStore(spark, new_run_folder(spark, "warehouse")).seed_from(data_dir)
+    return WarehouseStore(spark, new_run_folder(spark, "warehouse"), base=data_dir).create()
 
 
 def daily_warehouse_load(
@@ -112,10 +93,12 @@ def _dimension_job(spark, data_dir, warehouse_dir, table) -> DataFrame:
     log = store.new_load_log()
     builds = loading.FeedBuilds(read_feed(spark, data_dir))
     try:
-        quarantine(store, log, builds, tables=[table])
-        return load_dimension(store, log, builds, table)
+        log.quarantine("quarantine_rows", builds.width_rejects([table]))
+        inserted = load_dimension(store, log, builds, table)
     finally:
         builds.release()
+    log.report()
+    return inserted
 
 
 def customer_dimension_load(spark, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -134,20 +117,9 @@ def product_dimension_load(spark, data_dir: str, warehouse_dir: str | None = Non
 
 
 def _fact_job(spark, data_dir, warehouse_dir, mode) -> DataFrame:
+    """Facts refer to dimension rows, so today's dimension rows load first."""
     store = _store(spark, data_dir, warehouse_dir)
-    log = store.new_load_log()
-    builds = loading.FeedBuilds(read_feed(spark, data_dir))
-    try:
-        quarantine(store, log, builds, tables=["fact_invoices"])
-        # Keys the dimensions hold once today's dimension rows are in.
-        added = {
-            t: loading.new_dimension_rows(builds.accepted(t), store.table(t), t)
-            for t in DIMENSIONS
-        }
-        keys = loading.dimension_key_sets({t: store.table(t) for t in DIMENSIONS}, added)
-        return load_facts(store, log, builds, mode, keys)
-    finally:
-        builds.release()
+    return run_daily_load(store, read_feed(spark, data_dir), mode).inserted["fact_invoices"]
 
 
 def fact_load_new_only(spark, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -160,6 +132,22 @@ def fact_load_append(spark, data_dir: str, warehouse_dir: str | None = None) ->
     return _fact_job(spark, data_dir, warehouse_dir, "append")
 
 
+def fact_load_rejects(spark, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Why today's load drops sales: one row per sale and reason, also kept in the
+    side table ``quarantine_facts``.  A key counts as known if its dimension holds it
+    or would take it from today's feed."""
+    store = _store(spark, data_dir, warehouse_dir)
+    builds = loading.FeedBuilds(read_feed(spark, data_dir))
+    try:
+        known = {
+            t: store.table(t).select(TABLE_KEYS[t]).unionByName(builds.accepted(t).select(TABLE_KEYS[t]))
+            for t in DIMENSIONS
+        }
+        return store.new_load_log().quarantine("quarantine_facts", builds.fact_rejects(known))
+    finally:
+        builds.release()
+
+
 def invoice_key_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows built from the feed, keyed after the largest stored key."""
     prepare_session(spark)
@@ -170,14 +158,18 @@ def invoice_key_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebuild_warehouse(spark: SparkSession, feed: DataFrame, warehouse_dir: str) -> LoadResult:
     """Load the feed into an empty warehouse: keys 1..n, unique dimension keys,
-    no orphan facts."""
-    return run_daily_load(WarehouseStore(spark, warehouse_dir), feed)
+    no orphan facts.  A warehouse that holds rows is refused."""
+    store = WarehouseStore(spark, warehouse_dir).create()
+    filled = [name for name, rows in store.read().tables().items() if not rows.isEmpty()]
+    if filled:
+        raise ValueError(f"{warehouse_dir} is not empty: {', '.join(filled)}")
+    return run_daily_load(store, feed)
 
 
 def warehouse_full_rebuild(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Build the four tables from the feed into an empty warehouse: rows written."""
+    """Build the four tables from the feed into an empty warehouse: rows each table then has."""
     prepare_session(spark)
     target = warehouse_dir or new_run_folder(spark, "rebuild")
     result = rebuild_warehouse(spark, read_feed(spark, data_dir), target)

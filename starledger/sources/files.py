@@ -21,3 +21,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def has_data_files(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds a committed data file, with or without marker files beside it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return False
+    files = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isFile()]
+    return any(name[0] not in "._" for name in files)

@@ -14,17 +14,23 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starledger.schemas import TABLE_SCHEMAS, WAREHOUSE_TABLES
 from starledger.sources.tables import Warehouse, read_table, table_path
 
 
 class WarehouseStore:
-    """Read, create and append the tables of one warehouse root."""
+    """Read, create and append the tables of one warehouse root.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``base``, the tables stored under that folder count as this warehouse's
+    earlier rows.  They are read in place and never written: new rows go to ``root``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, base: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base = base
 
     def path(self, name: str) -> str:
         return table_path(self.root, name)
@@ -36,20 +42,12 @@ class WarehouseStore:
             empty.write.mode("ignore").parquet(self.path(name))
         return self
 
-    def seed_from(self, source_root: str) -> "WarehouseStore":
-        """Fill an empty warehouse with a copy of the tables stored under
-        ``source_root`` (a snapshot); the source is only read."""
-        for name in WAREHOUSE_TABLES:
-            read_table(self.spark, source_root, name).write.mode("errorifexists").parquet(
-                self.path(name)
-            )
-        return self
-
     def read(self) -> Warehouse:
-        return Warehouse(**{n: read_table(self.spark, self.root, n) for n in WAREHOUSE_TABLES})
+        return Warehouse(**{n: self.table(n) for n in WAREHOUSE_TABLES})
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        rows = read_table(self.spark, self.root, name)
+        return rows if self.base is None else read_table(self.spark, self.base, name).unionByName(rows)
 
     def new_load_log(self) -> "LoadLog":
         return LoadLog(self, uuid.uuid4().hex)
@@ -71,11 +69,13 @@ class WarehouseStore:
 
 
 class LoadLog:
-    """One load run: the tag its rows are written under in every table."""
+    """One load run: the tag its rows are written under in every table, and how
+    many rows each table received."""
 
     def __init__(self, store: WarehouseStore, run_id: str):
         self.store = store
         self.run_id = run_id
+        self.counts: dict[str, int] = {}
 
     @property
     def tag(self) -> str:
@@ -83,4 +83,19 @@ class LoadLog:
 
     def insert(self, name: str, rows: DataFrame) -> DataFrame:
         """Append this run's rows to table ``name``; return them as written."""
-        return self.store.append(name, rows, self.tag)
+        written = self.store.append(name, rows, self.tag)
+        self.counts[name] = written.count()
+        return written
+
+    def quarantine(self, name: str, rows: DataFrame) -> DataFrame:
+        """Append rejected rows to the side table ``name``; return them as written."""
+        self.store.append_side_table(name, rows.withColumn("load_run", F.lit(self.run_id)))
+        return self.store.side_table(name).where(F.col("load_run") == self.run_id).drop("load_run")
+
+    def report(self) -> None:
+        """Record the inserted row counts in the side table ``load_counts``."""
+        rows = [(self.run_id, table, n) for table, n in self.counts.items()]
+        counts = self.store.spark.createDataFrame(
+            rows, "load_run string, table_name string, rows_inserted bigint"
+        )
+        self.store.append_side_table("load_counts", counts.coalesce(1))

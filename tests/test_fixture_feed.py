@@ -8,8 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from starledger.operators import customers, rfm, sales
+from starledger.operators.quality import orphan_facts
+from starledger.operators.star import consolidate_lines, positive_sales
+from starledger.plans import loading
 from starledger.plans.loading import rebuild_warehouse, run_daily_load
 from starledger.sources.raw import read_raw_csv
+from starledger.sources.tables import read_feed
 from starledger.sources.warehouse import WarehouseStore
 
 # Made-up invoice lines for the test: repeats that add up, a line that nets
@@ -170,6 +174,21 @@ def test_width_rules_reject_and_quarantine(spark, scratch):
     assert lines == {("incoming/a.csv", 2, "invalid_date")}
 
 
+def test_fact_load_alone_adds_no_orphan_and_explains_dropped_sales(spark, small_dir, scratch):
+    root = os.path.join(scratch, "wh")
+    inserted = loading.fact_load_append(spark, small_dir, warehouse_dir=root)
+    store = WarehouseStore(spark, root)
+    assert orphan_facts(store.read()).isEmpty()
+    grain = ["invoice_id", "datetime_id", "product_id", "customer_id", "price"]
+    dropped = store.side_table("quarantine_facts").select(grain).distinct()
+    sales = positive_sales(consolidate_lines(read_feed(spark, small_dir)))
+    assert dropped.count() > 0 and dropped.count() + inserted.count() == sales.count()
+    counts = {r["table_name"]: r["rows_inserted"] for r in store.side_table("load_counts").collect()}
+    assert counts == {name: rows.count() for name, rows in store.read().tables().items()}
+    with pytest.raises(ValueError, match="not empty"):
+        loading.warehouse_full_rebuild(spark, small_dir, root)
+
+
 def test_empty_delivery_folder_is_an_error(spark, scratch):
     os.makedirs(os.path.join(scratch, "empty"), exist_ok=True)
     with pytest.raises(Exception):

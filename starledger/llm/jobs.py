@@ -45,8 +45,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule counts and verdict of every document; documents labelled good are the target."""
     docs = _table(spark, data_dir, "documents")
-    good = _table(spark, data_dir, "labels").filter("quality = 1").select("doc_id")
-    return likelihood_rules.apply_rules(docs, docs.join(good, "doc_id", "left_semi"))
+    trusted = likelihood_rules.trusted_documents(docs, _table(spark, data_dir, "labels"))
+    return likelihood_rules.apply_rules(docs, trusted)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from starledger.llm.word_arrays import Words, ngrams, repeated_window_words, wor
 BUCKETS = 1 << 16
 LEAST_RATIO = -0.15
 PRIOR_PER_BUCKET = 0.05
+TARGET_ROWS = 20_000
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 _SYMBOLS = np.zeros(256, dtype=bool)
@@ -60,6 +61,21 @@ def bucket_counts(docs: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
     return out
 
 
+def trusted_documents(docs: DataFrame, labels: DataFrame, sample_rows: int = TARGET_ROWS) -> DataFrame:
+    """The ``docs`` that ``labels`` (doc_id, quality) marks as good, at most ``sample_rows`` of them.
+
+    The sample is the same for the same labels: the smallest hashes of doc_id.
+    Its ids are few enough to broadcast, so the texts stay where they are.
+    """
+    good = (
+        labels.filter("quality = 1 and doc_id is not null")
+        .select(F.col("doc_id").cast("long").alias("doc_id"))
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .limit(sample_rows)
+    )
+    return keyed_texts(docs).join(F.broadcast(good), "doc_id", "left_semi")
+
+
 def log_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
     """Log of target over raw probability per bucket, smoothed towards their mixture.
 

@@ -140,3 +140,21 @@ def outlier_rows(facts: DataFrame, summary_rows: list) -> DataFrame:
         )
         .where(F.col("price_outlier") | F.col("quantity_outlier"))
     )
+
+
+def customer_quantity_outliers(facts: DataFrame) -> DataFrame:
+    """Units bought per customer beside the box-plot figures of all customers;
+    ``wholesale`` marks those above the upper whisker."""
+    units = (
+        facts.where("customer_id is not null")
+        .groupBy("customer_id")
+        .agg(F.sum("quantity").cast("bigint").alias("units"))
+    )
+    figures = outlier_summary(units, ("units",)).first()
+    names = ["min", "q1", "median", "q3", "max", "whisker_lo", "whisker_hi"]
+    return units.select(
+        "customer_id",
+        "units",
+        *[F.lit(figures[n]).cast("double").alias(n) for n in names],
+        F.coalesce(F.col("units") > F.lit(figures["whisker_hi"]), F.lit(False)).alias("wholesale"),
+    )

@@ -192,3 +192,34 @@ def country_quantity_share(wh: Warehouse) -> DataFrame:
     grouped = _per_country(wh, ("quantity", F.sum("quantity")))
     grouped = grouped.select("country", F.col("quantity").cast("bigint").alias("quantity"))
     return share_of_total(grouped, "quantity")
+
+
+def dashboard_extract(wh: Warehouse) -> DataFrame:
+    """Revenue, units, invoices and customers for every combination of month,
+    country and product, with all subtotals.  The flags ``all_…`` tell a level
+    that is summed over from a value that is missing."""
+    facts = _with_dates(wh, "year", "month").join(
+        wh.dim_customer.select("customer_id", "country"), "customer_id"
+    )
+    cube = facts.withColumn("_month", F.struct("year", "month")).cube("_month", "country", "product_id")
+    return cube.agg(
+        (F.grouping("_month") == 1).alias("all_months"),
+        (F.grouping("country") == 1).alias("all_countries"),
+        (F.grouping("product_id") == 1).alias("all_products"),
+        exact_sum("total").alias("total"),
+        F.sum("quantity").cast("bigint").alias("number_of_product_sold"),
+        F.countDistinct("invoice_id").alias("number_of_invoice"),
+        F.countDistinct("customer_id").alias("number_of_customer"),
+    ).where("number_of_invoice > 0").select(
+        "all_months",
+        "all_countries",
+        "all_products",
+        "_month.year",
+        "_month.month",
+        "country",
+        "product_id",
+        "total",
+        "number_of_product_sold",
+        "number_of_invoice",
+        "number_of_customer",
+    )

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starledger.operators import customers, loading, rfm, star, validation
+from starledger.operators import cancellations, customers, loading, rfm, star, validation
 from starledger.schemas import DIMENSIONS, TABLE_KEYS, WAREHOUSE_TABLES
 from starledger.session import new_run_folder, prepare_session
 from starledger.sources.tables import read_feed, read_table
@@ -148,6 +148,15 @@ def fact_load_rejects(spark, data_dir: str, warehouse_dir: str | None = None) ->
         builds.release()
 
 
+def cancellation_matching(spark, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The latest sale that each cancelled line of the feed can reverse, among the
+    stored facts and those that today's load adds."""
+    store = _store(spark, data_dir, warehouse_dir)
+    feed = read_feed(spark, data_dir)
+    run_daily_load(store, feed)
+    return cancellations.cancellation_matching(feed, store.table("fact_invoices"))
+
+
 def invoice_key_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows built from the feed, keyed after the largest stored key."""
     prepare_session(spark)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starledger.operators import customers, rfm, sales
-from starledger.session import prepare_session
+from starledger.operators import baskets, customers, retention, rfm, sales
+from starledger.session import new_run_folder, prepare_session
 from starledger.sources.tables import Warehouse, read_warehouse, register_views
 
 
@@ -139,6 +139,30 @@ def customer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.publish_report_view(report)
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers of each first-purchase month who buy again later, and what they spend."""
+    return retention.cohort_retention(_warehouse(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product pairs on the same invoice, with confidence and lift."""
+    return baskets.products_bought_together(_warehouse(spark, data_dir).fact_invoices)
+
+
+def win_back_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five products to offer to each valuable customer who stopped buying."""
+    lost = _segments(spark, data_dir).where("rfm_segment = 'cant_loose'")
+    return baskets.similar_product_offers(_warehouse(spark, data_dir).fact_invoices, lost)
+
+
+def sales_dashboard_extract(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """The table behind the sales dashboard, written as Parquet to ``table_dir`` (by
+    default a fresh folder), which must not exist yet."""
+    target = table_dir or new_run_folder(spark, "dashboard")
+    sales.dashboard_extract(_warehouse(spark, data_dir)).write.parquet(target)
+    return spark.read.parquet(target)
+
+
 def warehouse_fact_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored fact row, unchanged."""
     return _warehouse(spark, data_dir).fact_invoices

@@ -137,3 +137,14 @@ def test_main_text_of_pages(spark):
     assert main_text(field, page) == "Title & more\nFirst bold text here.\nSecond."
     pages = spark.createDataFrame([(1, "u", page), (2, None, None), (3, "v", "<<p <!-- x")], "page_id long, url string, html string")
     assert {r.page_id: r.n_chars for r in extract_pages(pages, field).collect()}[2] == 0
+
+
+def test_trusted_documents_are_the_good_ones_up_to_the_bound(spark):
+    docs = spark.createDataFrame([(i, f"text {i}" if i else None) for i in range(6)], "doc_id long, text string")
+    labels = spark.createDataFrame(
+        [(0, 1), (1, 1), (2, 0), (3, None), (4, 1), (9, 1), (None, 1)], "doc_id long, quality int"
+    )
+    got = {r.doc_id for r in likelihood_rules.trusted_documents(docs, labels).collect()}
+    assert got == {0, 1, 4}
+    assert likelihood_rules.trusted_documents(docs, labels.filter("doc_id in (0, 1, 4)"), 2).count() == 2
+    assert likelihood_rules.trusted_documents(docs, labels.limit(0)).count() == 0

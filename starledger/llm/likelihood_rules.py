@@ -8,6 +8,7 @@ The same fixed threshold decides every document.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +22,7 @@ from starledger.llm.word_arrays import Words, ngrams, repeated_window_words, wor
 BUCKETS = 1 << 16
 LEAST_RATIO = -0.15
 PRIOR_PER_BUCKET = 0.05
-TARGET_ROWS = 20_000
+BLOCK_IDS = 1 << 20
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 _SYMBOLS = np.zeros(256, dtype=bool)
@@ -61,19 +62,16 @@ def bucket_counts(docs: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
     return out
 
 
-def trusted_documents(docs: DataFrame, labels: DataFrame, sample_rows: int = TARGET_ROWS) -> DataFrame:
-    """The ``docs`` that ``labels`` (doc_id, quality) marks as good, at most ``sample_rows`` of them.
+def trusted_documents(docs: DataFrame, labels: DataFrame, block_ids: int = BLOCK_IDS) -> list[DataFrame]:
+    """All ``docs`` that ``labels`` (doc_id, quality) marks as good, in parts by the hash of doc_id.
 
-    The sample is the same for the same labels: the smallest hashes of doc_id.
-    Its ids are few enough to broadcast, so the texts stay where they are.
+    A part has about ``block_ids`` labels, few enough to broadcast whatever the size
+    of the corpus, so the texts stay where they are.  Each part reads ``docs`` once.
     """
-    good = (
-        labels.filter("quality = 1 and doc_id is not null")
-        .select(F.col("doc_id").cast("long").alias("doc_id"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(sample_rows)
-    )
-    return keyed_texts(docs).join(F.broadcast(good), "doc_id", "left_semi")
+    good = labels.filter("quality = 1 and doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"))
+    parts = max(1, math.ceil(good.count() / block_ids))
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(parts))
+    return [keyed_texts(docs).join(F.broadcast(good.filter(part == i)), "doc_id", "left_semi") for i in range(parts)]
 
 
 def log_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
@@ -113,15 +111,18 @@ def rule_columns(texts: list[bytes], ratios: np.ndarray, least_ratio: float = LE
     return [n_words, chars, symbols, copies, repeated, failed, ~failed & (mean >= least_ratio), mean]
 
 
-def apply_rules(docs: DataFrame, target: DataFrame, least_ratio: float = LEAST_RATIO) -> DataFrame:
+def apply_rules(docs: DataFrame, target: DataFrame | list[DataFrame], least_ratio: float = LEAST_RATIO) -> DataFrame:
     """Counts and verdict per document.
 
-    ``target`` holds the trusted documents (a ``text`` column).  A null text has no
-    words and fails the base rules, as do texts of under 10 words and texts in
-    which over a fifth of the words lie in repeated five-word windows.
+    ``target`` holds the trusted documents (a ``text`` column), whole or in parts that
+    are counted one after the other.  A null text has no words and fails the base
+    rules, as do texts of under 10 words and texts in which over a fifth of the words
+    lie in repeated five-word windows.
     ``log_ratio`` is the mean log ratio per n-gram, 0 without words.
     """
-    ratios = log_ratios(bucket_counts(target), bucket_counts(docs))
+    parts = [target] if isinstance(target, DataFrame) else target
+    trusted = np.sum([bucket_counts(part) for part in parts], axis=0)
+    ratios = log_ratios(trusted, bucket_counts(docs))
     schema = pa.schema(
         [(n, pa.int64()) for n in ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
         + [("base_failed", pa.bool_()), ("kept", pa.bool_()), ("log_ratio", pa.float64())]

@@ -139,12 +139,20 @@ def test_main_text_of_pages(spark):
     assert {r.page_id: r.n_chars for r in extract_pages(pages, field).collect()}[2] == 0
 
 
-def test_trusted_documents_are_the_good_ones_up_to_the_bound(spark):
+def test_trusted_documents_are_all_the_good_ones(spark):
     docs = spark.createDataFrame([(i, f"text {i}" if i else None) for i in range(6)], "doc_id long, text string")
     labels = spark.createDataFrame(
         [(0, 1), (1, 1), (2, 0), (3, None), (4, 1), (9, 1), (None, 1)], "doc_id long, quality int"
     )
-    got = {r.doc_id for r in likelihood_rules.trusted_documents(docs, labels).collect()}
-    assert got == {0, 1, 4}
-    assert likelihood_rules.trusted_documents(docs, labels.filter("doc_id in (0, 1, 4)"), 2).count() == 2
-    assert likelihood_rules.trusted_documents(docs, labels.limit(0)).count() == 0
+    for block_ids, parts in ((10, 1), (2, 2), (1, 4)):
+        got = likelihood_rules.trusted_documents(docs, labels, block_ids)
+        assert len(got) == parts
+        assert sorted(r.doc_id for part in got for r in part.collect()) == [0, 1, 4]
+    assert [part.count() for part in likelihood_rules.trusted_documents(docs, labels.limit(0))] == [0]
+
+
+def test_verdicts_do_not_depend_on_the_parts_of_the_target(labelled):
+    docs, labels = labelled
+    whole = likelihood_rules.apply_rules(docs, docs.join(labels.filter("quality = 1"), "doc_id", "left_semi"))
+    parts = likelihood_rules.apply_rules(docs, likelihood_rules.trusted_documents(docs, labels, 15))
+    assert sorted(parts.collect()) == sorted(whole.collect())

@@ -6,7 +6,7 @@ a run picks a min-hash of each set, and sets with the same value stay together.
 Small buckets are compared directly.  Large ones are split again by a random
 choice of further min-hashes that depends only on the path taken so far, so similar
 sets choose alike.  Several runs bring the chance of missing a pair below the
-target.  What is found is only a candidate: every candidate group is then compared
+target, even if all its buckets are large and are split to the last level.  What is found is only a candidate: every candidate group is then compared
 exactly, on whole shingle sets, in blocks.
 """
 
@@ -31,7 +31,7 @@ HASHES = 64
 BUCKET = 128
 LEVELS = 4
 BLOCK = 256
-_SLACK = 0.2
+_CHANCE = 1 / (SIMILARITY * HASHES)
 _DRAW = np.random.default_rng(11)
 _FACTORS = _DRAW.integers(0, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _ADDED = _DRAW.integers(0, 1 << 63, HASHES, dtype=np.uint64)
@@ -66,6 +66,27 @@ def signatures(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
+def miss_targets() -> tuple[int, int]:
+    """How many min-hashes a pair must share to be linked, and the number of runs.
+
+    Both keep the misses among pairs at the least similarity to half of ``MISS``.  Such
+    a pair shares a binomial number of min-hashes.  Its chance to part is worked out for
+    every number, level by level from the deepest one.  Draws count as independent.
+    """
+    shared = np.arange(HASHES + 1)
+    share = np.array([math.comb(HASHES, int(a)) * SIMILARITY**a * (1 - SIMILARITY) ** (HASHES - a) for a in shared])
+    least = int(np.searchsorted(np.cumsum(share), MISS / 2, side="right"))
+    agree, none = shared / HASHES, (1 - _CHANCE) ** HASHES
+    parted = np.zeros(HASHES + 1)
+    for _ in range(LEVELS):
+        one = 1 - agree * (1 - parted)
+        # Any number of draws, where no draw is replaced by one.
+        parted = (1 - _CHANCE + _CHANCE * one) ** HASHES - none + none * one
+    run = 1 - agree * (1 - parted)
+    runs = next((n for n in range(1, HASHES) if share[least:] @ run[least:] ** n <= MISS / 2), HASHES)
+    return least, runs
+
+
 def _described(docs: DataFrame) -> DataFrame:
     """Key, shingle count and signature of every document, and a hash of its exact text."""
     schema = pa.schema([("doc_id", pa.int64()), ("hash", pa.int64()), ("key", pa.int64()), ("size", pa.int64()), ("signature", pa.binary())])
@@ -84,10 +105,11 @@ def _paths(rows: DataFrame, runs: int = 0) -> DataFrame:
     """The next buckets of each set: one per run at the root, else by the path so far.
 
     Below the root a set follows each min-hash with the same chance, on average
-    1 / similarity of them, so similar sets are likely to meet at any depth.
+    1 / similarity of them, and always at least one, so no bucket is dropped and
+    similar sets are likely to meet at any depth.
     """
     schema = pa.schema([("path", pa.int64()), ("key", pa.int64())])
-    chance = np.uint64(int(2**64 / (SIMILARITY * HASHES)))
+    chance = np.uint64(int(2**64 * _CHANCE))
     numbers = np.arange(HASHES, dtype=np.uint64)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +121,8 @@ def _paths(rows: DataFrame, runs: int = 0) -> DataFrame:
                 path = mix(which.astype(np.uint64))
             else:
                 seeds = batch.column("path").to_numpy().view(np.uint64)
-                row, which = np.nonzero(mix(seeds[:, None] ^ mix(numbers)) < chance)
+                draws = mix(seeds[:, None] ^ mix(numbers))
+                row, which = np.nonzero((draws < chance) | (draws == draws.min(axis=1, keepdims=True)))
                 path = mix(seeds[row] ^ which.astype(np.uint64))
             yield batch_of(schema, [mix(path ^ values[row, which].astype(np.uint64)).view(np.int64), keys[row]])
 
@@ -109,6 +132,7 @@ def _paths(rows: DataFrame, runs: int = 0) -> DataFrame:
 def _grouped_links(groups: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` that connect the sets of each small bucket whose signatures are alike."""
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+    least, _ = miss_targets()
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,7 +140,7 @@ def _grouped_links(groups: DataFrame) -> DataFrame:
             for members in batch.column("members"):
                 keys = members.values.field("key").to_numpy()
                 values = np.frombuffer(b"".join(members.values.field("signature").to_pylist()), np.uint32).reshape(-1, HASHES)
-                alike = np.array([(values == v).mean(axis=1) >= SIMILARITY - _SLACK for v in values])
+                alike = np.array([(values == v).sum(axis=1) >= least for v in values])
                 found += _spanning(keys, alike)
             yield batch_of(schema, [[f[0] for f in found], [f[1] for f in found]])
 
@@ -139,7 +163,7 @@ def _spanning(keys: np.ndarray, alike: np.ndarray) -> list[tuple[int, int]]:
 
 def candidate_links(sets: DataFrame) -> DataFrame:
     """Links between the keys of sets that some run brought together."""
-    runs = math.ceil(math.log(MISS) / math.log(1 - SIMILARITY))
+    _, runs = miss_targets()
     nodes, found = _paths(sets, runs), []
     for level in range(LEVELS + 1):
         nodes = staged(nodes, "paths")

@@ -48,6 +48,26 @@ def test_near_duplicates_match_brute_force(spark, odd_docs, no_docs):
     assert chosen_path_join.near_duplicates(no_docs).count() == 0
 
 
+def test_no_large_bucket_is_dropped(spark):
+    signature = bytes(4 * chosen_path_join.HASHES)
+    nodes = spark.createDataFrame([(i, i, signature) for i in range(500)], "path long, key long, signature binary")
+    assert chosen_path_join._paths(nodes).select("key").distinct().count() == 500
+
+
+def test_misses_stay_below_the_target_at_every_level():
+    least, runs = chosen_path_join.miss_targets()
+    draw = np.random.default_rng(5)
+    shared = draw.binomial(chosen_path_join.HASHES, chosen_path_join.SIMILARITY, 2_000_000)
+    assert (shared >= least).all()
+    # Paths that a pair still shares, run by run, when every bucket is split to the last level.
+    agree = shared[:20_000, None] / chosen_path_join.HASHES
+    paths = draw.binomial(1, np.broadcast_to(agree, (20_000, runs)))
+    for _ in range(chosen_path_join.LEVELS):
+        chosen = draw.binomial(chosen_path_join.HASHES * paths, chosen_path_join._CHANCE)
+        paths = draw.binomial(np.maximum(chosen, paths > 0), agree)
+    assert paths.any(axis=1).all()
+
+
 def test_boilerplate_stays_once(spark, odd_docs, no_docs):
     rows = [(i, f"own line number {i}\n  Shared by all sites \nfew words", f"s{i}") for i in range(12)]
     rows += [(20 + i, f"Shared by nine sites\ntext {i}", f"s{i % 9}") for i in range(30)] + [(99, None, None)]

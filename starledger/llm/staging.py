@@ -23,7 +23,8 @@ def components(links: DataFrame, most_rounds: int = 40) -> DataFrame:
 
     Alternating star steps: every node hands its neighbours on to the smallest one
     it knows, until all point to their root.  The number of rounds grows with the
-    logarithm of the longest path.  Nodes linked only to themselves are included.
+    logarithm of the longest path; an error is raised if ``most_rounds`` are not enough.
+    Nodes linked only to themselves are included.
     """
     pairs = staged(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
 
@@ -45,4 +46,6 @@ def components(links: DataFrame, most_rounds: int = 40) -> DataFrame:
         if state == seen:
             break
         seen = state
+    else:
+        raise RuntimeError(f"connected components still change after {most_rounds} rounds")
     return pairs.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))

@@ -6,9 +6,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from starledger.llm import chosen_path_join, maxscore_search, site_spread_lines, suffix_dedup
+from starledger.llm.staging import components
 from tests.llm.conftest import words
 
 
@@ -68,6 +70,13 @@ def test_misses_stay_below_the_target_at_every_level():
     assert paths.any(axis=1).all()
 
 
+def test_components_are_whole_or_fail(spark):
+    chain = spark.createDataFrame([(i, i + 1) for i in range(60)], "a long, b long")
+    assert {r.root for r in components(chain).collect()} == {0}
+    with pytest.raises(RuntimeError, match="still change"):
+        components(chain, most_rounds=2)
+
+
 def test_boilerplate_stays_once(spark, odd_docs, no_docs):
     rows = [(i, f"own line number {i}\n  Shared by all sites \nfew words", f"s{i}") for i in range(12)]
     rows += [(20 + i, f"Shared by nine sites\ntext {i}", f"s{i % 9}") for i in range(30)] + [(99, None, None)]

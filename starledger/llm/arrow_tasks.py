@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 CHUNK_BYTES = 2 << 20
 
@@ -52,3 +55,11 @@ def batch_of(schema: pa.Schema, columns: Sequence) -> pa.RecordBatch:
         c if isinstance(c, pa.Array) else pa.array(c, type=f.type) for f, c in zip(schema, columns, strict=True)
     ]
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
+
+
+@F.arrow_udf(LongType())
+def ids_crc32(ids: pa.Array) -> pa.Array:
+    """CRC-32 of each list of token ids, written as little-endian unsigned 32-bit integers."""
+    flat = ids.flatten().to_numpy(zero_copy_only=False).astype("<u4")
+    ends = np.cumsum(ids.value_lengths().fill_null(0).to_numpy()).tolist()
+    return pa.array([zlib.crc32(flat[a:b]) for a, b in zip([0, *ends], ends, strict=False)], pa.int64())

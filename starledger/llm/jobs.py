@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.llm import (
+    best_fit_packing,
     chosen_path_join,
     likelihood_rules,
     maxscore_search,
@@ -19,6 +20,7 @@ from starledger.llm import (
     suffix_dedup,
     window_packing,
 )
+from starledger.llm.arrow_tasks import ids_crc32
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -76,6 +78,14 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return window_packing.piece_digests(window_packing.pack_documents(_table(spark, data_dir, "documents"), path))
 
 
+def whole_documents_packed(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents in as few sequences of at most 4096 tokens as possible, cut only if longer; a digest per piece."""
+    path = f"{_tokenizers(tokenizer_dir)}/word_bpe_49k.json"
+    return best_fit_packing.pack_documents(_table(spark, data_dir, "documents"), path).select(
+        "doc_id", "piece", "start", F.col("length").cast("long").alias("length"), ids_crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )
+
+
 def _tokenizers(folder: str | None) -> str:
     return folder or os.environ["TOKENIZER_DIR"]
 

@@ -105,7 +105,7 @@ def _part(row: int, doc_id: int | None, part: int, at: int, readable: bool, frag
         "row": row, "doc_id": doc_id, "part": part, "at": at, "readable": readable, "closed": fragment.closed,
         "prefix_a": fragment.prefix.a, "prefix_b": fragment.prefix.b, "suffix_a": fragment.suffix.a, "suffix_b": fragment.suffix.b,
         "n_a": groups.n_a, "n_b": groups.n_b, "n_groups": groups.n_groups, "groups": groups.text, "links": groups.links,
-    }
+    }
 
 
 def _fragment(part: dict) -> Fragment:

@@ -235,12 +235,19 @@ class CorpusAlignment:
         return pair_counts(self.documents(written=False), len(paired_tokenizer(*self.paths).b_sizes))
 
 
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    """The batches cut into few rows, so that working memory stays small beside them."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 def pair_counts(links: DataFrame, second_size: int) -> DataFrame:
     """``pair``, its number ``n`` of links, and whether no pair of the same second token has more."""
     schema = pa.schema([("pair", pa.int64()), ("n", pa.int64())])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             yield batch_of(schema, np.unique(batch.column("links").flatten().to_numpy(), return_counts=True))
 
     counts = staged(links.select("links").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")), "pairs")
@@ -261,15 +268,17 @@ def link_scores(aligned: DataFrame, counts: DataFrame, block_pairs: int = BLOCK_
     rows = aligned.withColumns({"n_links": F.size("links").cast("long"), "n_best": F.lit(0).cast("long"), "count_sum": F.lit(0).cast("long")})
     for block in range(blocks):
         some = counts.filter(F.pmod(F.xxhash64("pair"), F.lit(blocks)) == block).toArrow().sort_by("pair")
-        pairs, n, best = (some.column(c).to_numpy() for c in ("pair", "n", "best"))
-        if not len(pairs):
-            continue
-
-        def add(batches: Iterator[pa.RecordBatch], pairs=pairs, n=n, best=best) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+        # The last entry, which no link equals, spares a test for the end.
+        ends_with = {"pair": np.iinfo(np.int64).max, "n": 0, "best": False}
+        pairs, n, best = (np.append(some.column(c).to_numpy(), end) for c, end in ends_with.items())
+        # The links are needed as long as blocks follow.
+        names = [c for c in rows.columns if c != "links" or block < blocks - 1]
+
+        def add(batches: Iterator[pa.RecordBatch], pairs=pairs, n=n, best=best, names=names) -> Iterator[pa.RecordBatch]:
+            for batch in _slices(batches):
                 lists = batch.column("links")
                 links = lists.flatten().to_numpy()
-                at = np.minimum(np.searchsorted(pairs, links), len(pairs) - 1)
+                at = np.searchsorted(pairs, links)
                 known = pairs[at] == links
                 ends = np.cumsum(lists.value_lengths().to_numpy())
                 for name, value in (("n_best", best[at] & known), ("count_sum", np.where(known, n[at], 0))):
@@ -277,9 +286,9 @@ def link_scores(aligned: DataFrame, counts: DataFrame, block_pairs: int = BLOCK_
                     place = batch.schema.get_field_index(name)
                     new = pa.array(batch.column(name).to_numpy() + np.diff(total, prepend=0))
                     batch = batch.set_column(place, batch.schema.field(place), new)
-                yield batch
+                yield batch.select(names)
 
-        rows = rows.mapInArrow(add, rows.schema)
+        rows = rows.mapInArrow(add, rows.select(names).schema)
         if block < blocks - 1:
             rows = staged(rows, "scores")
     return rows.select(*[f.name for f in kept], "n_links", "n_best", "count_sum")

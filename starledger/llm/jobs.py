@@ -90,10 +90,9 @@ def whole_documents_packed(spark: SparkSession, data_dir: str, tokenizer_dir: st
 def tokenizers_aligned(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """How the tokens of two tokenizers correspond in every document, and how usual their links are in the corpus."""
     folder, docs = _tokenizers(tokenizer_dir), _table(spark, data_dir, "documents")
-    corpus = token_alignment.CorpusAlignment(docs, f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    aligned = token_alignment.align_documents(docs, f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
-    aligned = corpus.documents().select("doc_id", "n_a", "n_b", "n_groups", digest, "links")
-    return token_alignment.link_scores(aligned, corpus.pair_counts())
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest)
 
 
 def _tokenizers(folder: str | None) -> str:

@@ -84,9 +84,9 @@ class PairedTokenizer:
         self.a_sizes = np.zeros(max(self.first_bytes) + 1, dtype=np.int64)
         self.a_sizes[list(self.first_bytes)] = [len(t) for t in self.first_bytes.values()]
         self.b_sizes = np.array([len(t) for t in self.second_bytes])
-        self.cache = TokenCache(self._encode_runs)
+        self.cache = TokenCache(self.encode_runs)
 
-    def _encode_runs(self, runs: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def encode_runs(self, runs: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids by both for runs that begin with a blank; a run that either can't restore is marked."""
         texts = [r.decode() for r in runs]
         first = [e.ids for e in self.first.encode_batch_fast(texts, add_special_tokens=False)]
@@ -169,6 +169,79 @@ class PairedTokenizer:
         return digits[used], np.diff(sizes[a_total + b_total], prepend=0)
 
 
+class RunTable:
+    """What each distinct run of text adds to the document that holds it.
+
+    Tokens of both tokenizers end with a run, so its groups and links are complete.
+    ``totals`` has a row per run: tokens of both, groups, links, best links and their
+    counts (see :meth:`score`), and 1 if it can't be read.
+    """
+
+    def __init__(self, tokenizer: PairedTokenizer, limit: int = 1_000_000):
+        self.tokenizer = tokenizer
+        self.cache = TokenCache(self._learn, limit)
+        self._clear()
+
+    def _clear(self) -> None:
+        self.totals = np.zeros((0, 7), dtype=np.int64)
+        self.texts: list[bytes] = []
+        self.links = np.zeros(0, dtype=np.int64)
+        self.counts = (np.array([np.iinfo(np.int64).max]), np.zeros(1, dtype=np.int64), np.zeros(1, dtype=bool))
+
+    def _learn(self, runs: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        if not len(self.cache.keys) and len(self.texts):
+            counts = self.counts
+            self._clear()
+            self.counts = counts
+        ids, sizes = self.tokenizer.encode_runs(runs)
+        run, ids = np.repeat(np.arange(len(runs)), sizes), ids.astype(np.int64)
+        read, second = ids < _UNREADABLE, ids >= _SECOND
+        tokens = Tokens(ids[~second], ids[second & read] - _SECOND)
+        new = np.zeros((len(runs), 7), dtype=np.int64)
+        new[:, 0] = np.bincount(run[~second], minlength=len(runs))
+        new[:, 1] = np.bincount(run[second & read], minlength=len(runs))
+        new[run[~read], 6] = 1
+        found = self.tokenizer.overlaps(tokens)
+        ends = np.concatenate(([0], np.cumsum(self.tokenizer.a_sizes[tokens.a])))[np.cumsum(new[:, 0])]
+        groups, links = (np.searchsorted(e, ends, side="right") for e in (found.group_ends, found.link_ends))
+        new[:, 2], new[:, 3] = np.diff(groups, prepend=0), np.diff(links, prepend=0)
+        letters, letter_sizes = self.tokenizer.written(tokens, found)
+        stops, text = np.concatenate(([0], np.cumsum(letter_sizes)))[groups].tolist(), letters.tobytes()
+        self.texts += [text[a:b] for a, b in zip([0, *stops], stops, strict=False)]
+        new[:, 4:6] = self._scores(found.links, new[:, 3])
+        self.links, self.totals = np.concatenate((self.links, found.links)), np.concatenate((self.totals, new))
+        return np.arange(len(self.texts) - len(runs), len(self.texts)), np.ones(len(runs), dtype=np.int64)
+
+    def _scores(self, links: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Per run the number of links that are the best of their second token, and the sum of all counts."""
+        pairs, n, best = self.counts
+        at = np.searchsorted(pairs, links)
+        known = pairs[at] == links
+        values = np.stack((best[at] & known, np.where(known, n[at], 0)), axis=1)
+        total = np.concatenate((np.zeros((1, 2), dtype=np.int64), np.cumsum(values, axis=0, dtype=np.int64)))
+        return np.diff(total[np.cumsum(sizes)], axis=0, prepend=0)
+
+    def score(self, pairs: np.ndarray, n: np.ndarray, best: np.ndarray) -> None:
+        """Use these counts (sorted by pair, the last one above all links) from now on."""
+        self.counts = (pairs, n, best)
+        self.totals[:, 4:6] = self._scores(self.links, self.totals[:, 3])
+
+    def read(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The runs of all texts end to end, where each text's begin (and the end), and totals per text.
+
+        Texts that are empty or can't be read have no runs.
+        """
+        cut = self.tokenizer.runs(texts)
+        run = self.cache.ids(cut.data, cut.starts, cut.ends, cut.hashes())[0].astype(np.int64)
+        bad = cut.sums(self.totals[run, 6]) > 0
+        bad |= np.array([not t for t in texts], dtype=bool)
+        size = np.where(bad, 0, np.diff(cut.first))
+        run = run[~np.repeat(bad, np.diff(cut.first))]
+        first = np.concatenate(([0], np.cumsum(size)))
+        total = np.concatenate((np.zeros((1, 6), dtype=np.int64), np.cumsum(self.totals[run, :6], axis=0)))
+        return run, first, np.diff(total[first], axis=0)
+
+
 _OPEN: dict[tuple[str, str], PairedTokenizer] = {}
 
 
@@ -178,3 +251,14 @@ def paired_tokenizer(first_path: str, second_path: str) -> PairedTokenizer:
     if key not in _OPEN:
         _OPEN[key] = PairedTokenizer(*key)
     return _OPEN[key]
+
+
+_TABLES: dict[tuple[str, str], RunTable] = {}
+
+
+def run_table(first_path: str, second_path: str) -> RunTable:
+    """The runs that this Python worker has met so far."""
+    key = (first_path, second_path)
+    if key not in _TABLES:
+        _TABLES[key] = RunTable(paired_tokenizer(*key))
+    return _TABLES[key]

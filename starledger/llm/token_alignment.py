@@ -15,23 +15,23 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starledger.llm.arrow_tasks import batch_of, keyed_texts, text_chunks
-from starledger.llm.paired_tokens import PairedTokenizer, Tokens, paired_tokenizer, safe_cuts
+from starledger.llm.paired_tokens import PairedTokenizer, Tokens, paired_tokenizer, run_table, safe_cuts
 from starledger.llm.staging import staged
+from starledger.llm.token_cache import ragged
 
 RANGE_BYTES = 1 << 16
 FAN = 16
 BLOCK_PAIRS = 1 << 20
+CHUNK_BYTES = 1 << 19
 
 _INTS, _LONGS = pa.list_(pa.int32()), pa.list_(pa.int64())
-_ALIGNED = pa.schema(
-    [("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()), ("groups", pa.string()), ("links", _LONGS)]
-)
-_ALIGNED_DDL = "doc_id long, n_a long, n_b long, n_groups long, groups string, links array<long>"
+_NUMBERS = ("row", "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
+_ALIGNED = pa.schema([*((n, pa.int64()) for n in _NUMBERS), ("groups", pa.string())])
+_ALIGNED_DDL = ", ".join([*(f"{n} long" for n in _NUMBERS), "groups string"])
 _PARTS = pa.schema(
     [("row", pa.int64()), ("doc_id", pa.int64()), ("part", pa.int64()), ("at", pa.int64()), ("readable", pa.bool_()), ("closed", pa.bool_())]
     + [(n, _INTS) for n in ("prefix_a", "prefix_b", "suffix_a", "suffix_b")]
@@ -125,9 +125,8 @@ def long_parts(docs: DataFrame, paths: tuple[str, str], range_bytes: int = RANGE
     schema = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("at", pa.int64()), ("text", pa.binary())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 40
         for batch, texts in text_chunks(batches):
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts, strict=True):
+            for row, doc_id, text in zip(batch.column("row").to_pylist(), batch.column("doc_id").to_pylist(), texts, strict=True):
                 whole = b" " + text
                 cuts, starts = safe_cuts(np.frombuffer(whole, np.uint8)), [0]
                 while (place := int(np.searchsorted(cuts, starts[-1] + range_bytes))) < len(cuts):
@@ -135,7 +134,6 @@ def long_parts(docs: DataFrame, paths: tuple[str, str], range_bytes: int = RANGE
                 runs = [whole[a + 1 : b] for a, b in zip(starts, [*starts[1:], len(whole)], strict=True)]
                 for at, run in zip(starts, runs, strict=True):
                     yield batch_of(schema, [[row], [doc_id], [at], [run]])
-                row += 1
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = paired_tokenizer(*paths)
@@ -175,120 +173,113 @@ def composed(parts: DataFrame, paths: tuple[str, str], fan: int = FAN) -> DataFr
     return staged(parts, "alignments")
 
 
-class CorpusAlignment:
-    """The documents of a table as two tokenizers see them.
+@dataclass
+class Counts:
+    """Some of the corpus's links: sorted pairs, the number of each, and which are best for their second token."""
+
+    pairs: np.ndarray
+    n: np.ndarray
+    best: np.ndarray
+
+
+def align_documents(docs: DataFrame, first_path: str, second_path: str, range_bytes: int = RANGE_BYTES, block_pairs: int = BLOCK_PAIRS) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document.
+
+    Columns: doc_id, the numbers of tokens, groups and links (``n_a``, ``n_b``,
+    ``n_groups``, ``n_links``), ``n_best``, ``count_sum`` and the ``groups`` themselves as
+    ``a1,a2|b1;a3|b2,b3``.  A link is a pair of overlapping tokens; its count is the
+    number of such links in all documents.  ``n_best`` counts the links for whose second token
+    no other first token has a higher count.
 
     A text is read with a blank in front.  Null and empty texts, and texts that one of
     the tokenizers doesn't restore, have no tokens and no groups.  Rows that repeat are
-    aligned each; further columns are ignored.  Texts over ``range_bytes`` are aligned
-    once, when the object is made, and stored.
-    """
+    aligned each; further columns are ignored.
 
-    def __init__(self, docs: DataFrame, first_path: str, second_path: str, range_bytes: int = RANGE_BYTES):
-        self.paths = (first_path, second_path)
-        texts, size = keyed_texts(docs), F.octet_length("text")
-        self.short = texts.filter(size <= range_bytes)
-        self.long = composed(long_parts(texts.filter(size > range_bytes), self.paths, range_bytes), self.paths)
-
-    def documents(self, written: bool = True) -> DataFrame:
-        """``doc_id``, numbers of tokens and groups, the groups and the links of every document.
-
-        ``groups`` reads ``a1,a2|b1;a3|b2,b3`` and is left empty if not ``written``.
-        ``links`` has an entry for each pair of overlapping tokens: the first's id times
-        the size of the second vocabulary, plus the second's id.
-        """
-        paths = self.paths
-
-        def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tokenizer = paired_tokenizer(*paths)
-            for batch, texts in text_chunks(batches, limit=1 << 19):
-                tokens, n_a, n_b, _ = tokenizer.encode(texts)
-                found = tokenizer.overlaps(tokens)
-                ends = np.concatenate(([0], np.cumsum(tokenizer.a_sizes[tokens.a])))[np.cumsum(n_a)]
-                groups = np.searchsorted(found.group_ends, ends, side="right")
-                links = np.searchsorted(found.link_ends, ends, side="right")
-                text = [""] * len(texts)
-                if written:
-                    letters, sizes = tokenizer.written(tokens, found)
-                    stops = np.concatenate(([0], np.cumsum(sizes)))[groups].tolist()
-                    every = letters.tobytes().decode()
-                    text = [every[a : b - 1] if b > a else "" for a, b in zip([0, *stops], stops, strict=False)]
-                lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], links)), type=pa.int32()), pa.array(found.links))
-                yield batch_of(_ALIGNED, [batch.column("doc_id"), n_a, n_b, np.diff(groups, prepend=0), text, lists])
-
-        def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tokenizer = paired_tokenizer(*paths)
-            for batch in batches:
-                for part in batch.to_pylist():
-                    whole = Groups(0, 0, 0, b"", np.zeros(0, dtype=np.int64))
-                    if part["readable"]:
-                        # A text begins where tokens of both do, so its prefix is a group.
-                        fragment = _fragment(part)
-                        whole = closed_groups(tokenizer, fragment.prefix) + fragment.groups
-                    text = whole.text[:-1].decode() if written else ""
-                    yield batch_of(_ALIGNED, [[part["doc_id"]], [whole.n_a], [whole.n_b], [whole.n_groups], [text], [whole.links]])
-
-        return self.short.mapInArrow(align, _ALIGNED_DDL).union(self.long.mapInArrow(finish, _ALIGNED_DDL))
-
-    def pair_counts(self) -> DataFrame:
-        """The links of the whole corpus, by :func:`pair_counts`."""
-        return pair_counts(self.documents(written=False), len(paired_tokenizer(*self.paths).b_sizes))
-
-
-def _slices(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
-    """The batches cut into few rows, so that working memory stays small beside them."""
-    for batch in batches:
-        for at in range(0, len(batch), rows):
-            yield batch.slice(at, rows)
-
-
-def pair_counts(links: DataFrame, second_size: int) -> DataFrame:
-    """``pair``, its number ``n`` of links, and whether no pair of the same second token has more."""
+    The counts reach the tasks in blocks of about ``block_pairs``.  Vocabularies rarely
+    need a second one; each takes another pass over the texts.
+    """
+    paths = (first_path, second_path)
+    texts, size = keyed_texts(docs).withColumn("row", F.monotonically_increasing_id()), F.octet_length("text")
+    short = texts.filter(size <= range_bytes)
+    long = composed(long_parts(texts.filter(size > range_bytes), paths, range_bytes), paths)
+
+    counts = staged(link_counts(short, long, paths), "links")
+    blocks = -(-counts.count() // block_pairs) or 1
+    passes = []
+    for block in range(blocks):
+        some = counts.filter(F.pmod(F.xxhash64("pair"), F.lit(blocks)) == block).toArrow().sort_by("pair")
+        # The last entry lies above all links, which spares a test for the end.
+        columns = [np.append(some.column(c).to_numpy(), end) for c, end in (("pair", np.iinfo(np.int64).max), ("n", 0), ("best", False))]
+        passes.append(_scored(short, long, paths, Counts(*columns), written=not block))
+    if blocks > 1:
+        rows = reduce(DataFrame.union, passes)
+        once = [F.max(c).alias(c) for c in ("doc_id", "n_a", "n_b", "n_groups", "n_links")]
+        sums = [F.sum(c).alias(c) for c in ("n_best", "count_sum")]
+        passes = [rows.groupBy("row").agg(*once, *sums, F.max("groups").alias("groups"))]
+    return passes[0].drop("row")
+
+
+def link_counts(short: DataFrame, long: DataFrame, paths: tuple[str, str]) -> DataFrame:
+    """``pair`` of first and second token, its number ``n`` of links, and whether it is the ``best`` of its second token."""
     schema = pa.schema([("pair", pa.int64()), ("n", pa.int64())])
 
+    def summed(pairs: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
+        distinct, place = np.unique(pairs, return_inverse=True)
+        total = np.zeros(len(distinct), dtype=np.int64)
+        np.add.at(total, place, times)
+        return batch_of(schema, [distinct, total])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
-            yield batch_of(schema, np.unique(batch.column("links").flatten().to_numpy(), return_counts=True))
+        table = run_table(*paths)
+        for batch in batches:
+            for _, texts in text_chunks([batch], limit=CHUNK_BYTES):
+                run, times = np.unique(table.read(texts)[0], return_counts=True)
+                sizes = table.totals[:, 3]
+                links = table.links[ragged((np.cumsum(sizes) - sizes)[run], sizes[run])]
+                yield summed(links, np.repeat(times, sizes[run]))
+
+    def count_long(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in batch.to_pylist():
+                links = _whole(part, paths).links
+                yield summed(links, np.ones(len(links), dtype=np.int64))
 
-    counts = staged(links.select("links").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")), "pairs")
-    second = F.col("pair") % second_size
+    found = short.mapInArrow(count, "pair long, n long").union(long.mapInArrow(count_long, "pair long, n long"))
+    counts = staged(found.groupBy("pair").agg(F.sum("n").alias("n")), "pairs")
+    second = F.col("pair") % len(paired_tokenizer(*paths).b_sizes)
     most = counts.groupBy(second.alias("second")).agg(F.max("n").alias("most"))
     return counts.join(most, second == F.col("second")).select("pair", "n", (F.col("n") == F.col("most")).alias("best"))
 
 
-def link_scores(aligned: DataFrame, counts: DataFrame, block_pairs: int = BLOCK_PAIRS) -> DataFrame:
-    """``aligned`` with ``n_links``, ``n_best`` and ``count_sum`` instead of ``links``.
+def _whole(part: dict, paths: tuple[str, str]) -> Groups:
+    """All groups of a composed text; it begins where tokens of both do, so its prefix is a group."""
+    if not part["readable"]:
+        return Groups(0, 0, 0, b"", np.zeros(0, dtype=np.int64))
+    fragment = _fragment(part)
+    return closed_groups(paired_tokenizer(*paths), fragment.prefix) + fragment.groups
 
-    The counts are sent to all tasks in blocks of about ``block_pairs``; with more than
-    one block, the sums so far are stored between them.
-    """
-    counts = staged(counts, "pairs")
-    blocks = -(-counts.count() // block_pairs)
-    kept = [f for f in aligned.schema if f.name != "links"]
-    rows = aligned.withColumns({"n_links": F.size("links").cast("long"), "n_best": F.lit(0).cast("long"), "count_sum": F.lit(0).cast("long")})
-    for block in range(blocks):
-        some = counts.filter(F.pmod(F.xxhash64("pair"), F.lit(blocks)) == block).toArrow().sort_by("pair")
-        # The last entry, which no link equals, spares a test for the end.
-        ends_with = {"pair": np.iinfo(np.int64).max, "n": 0, "best": False}
-        pairs, n, best = (np.append(some.column(c).to_numpy(), end) for c, end in ends_with.items())
-        # The links are needed as long as blocks follow.
-        names = [c for c in rows.columns if c != "links" or block < blocks - 1]
-
-        def add(batches: Iterator[pa.RecordBatch], pairs=pairs, n=n, best=best, names=names) -> Iterator[pa.RecordBatch]:
-            for batch in _slices(batches):
-                lists = batch.column("links")
-                links = lists.flatten().to_numpy()
-                at = np.searchsorted(pairs, links)
-                known = pairs[at] == links
-                ends = np.cumsum(lists.value_lengths().to_numpy())
-                for name, value in (("n_best", best[at] & known), ("count_sum", np.where(known, n[at], 0))):
-                    total = np.concatenate(([0], np.cumsum(value, dtype=np.int64)))[ends]
-                    place = batch.schema.get_field_index(name)
-                    new = pa.array(batch.column(name).to_numpy() + np.diff(total, prepend=0))
-                    batch = batch.set_column(place, batch.schema.field(place), new)
-                yield batch.select(names)
-
-        rows = rows.mapInArrow(add, rows.select(names).schema)
-        if block < blocks - 1:
-            rows = staged(rows, "scores")
-    return rows.select(*[f.name for f in kept], "n_links", "n_best", "count_sum")
+
+def _scored(short: DataFrame, long: DataFrame, paths: tuple[str, str], counts: Counts, written: bool) -> DataFrame:
+    """A row for each document, its links scored by ``counts``; without ``groups`` unless ``written``."""
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = run_table(*paths)
+        table.score(counts.pairs, counts.n, counts.best)
+        for batch, texts in text_chunks(batches, limit=CHUNK_BYTES):
+            run, first, totals = table.read(texts)
+            groups = [b""] * len(texts)
+            if written:
+                run = run.tolist()
+                groups = [b"".join([table.texts[i] for i in run[a:b]])[:-1] for a, b in zip(first.tolist(), first[1:].tolist(), strict=False)]
+            yield batch_of(_ALIGNED, [batch.column("row"), batch.column("doc_id"), *totals.T, pa.array(groups, pa.binary()).cast(pa.string())])
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in batch.to_pylist():
+                whole = _whole(part, paths)
+                at = np.searchsorted(counts.pairs, whole.links)
+                known = counts.pairs[at] == whole.links
+                numbers = [whole.n_a, whole.n_b, whole.n_groups, len(whole.links), (counts.best[at] & known).sum(), counts.n[at][known].sum()]
+                yield batch_of(_ALIGNED, [[x] for x in (part["row"], part["doc_id"], *map(int, numbers), whole.text[:-1].decode() if written else "")])
+
+    return short.mapInArrow(align, _ALIGNED_DDL).union(long.mapInArrow(finish, _ALIGNED_DDL))

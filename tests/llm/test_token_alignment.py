@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starledger.llm.paired_tokens import Tokens, paired_tokenizer
-from starledger.llm.token_alignment import CorpusAlignment, fragment_of, link_scores
+from starledger.llm.token_alignment import align_documents, fragment_of
 from tests.llm.conftest import words
 
 PATHS = tuple(f"{os.environ['TOKENIZER_DIR']}/{n}" for n in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
@@ -42,8 +42,7 @@ def plain(text: str) -> tuple[list, list, list, list]:
 def test_alignment_matches_the_plain_version(spark, range_bytes, block):
     texts = [None, "", *ODD, words(5, 120), words(5, 120), words(6, 300) + "▁", words(7, 200)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("links", F.lit("x"))
-    corpus = CorpusAlignment(docs, *PATHS, range_bytes=range_bytes)
-    found = {r.doc_id: r for r in link_scores(corpus.documents(), corpus.pair_counts(), block).collect()}
+    found = {r.doc_id: r for r in align_documents(docs, *PATHS, range_bytes, block).collect()}
     expected = [plain(t or "") for t in texts]
     counts = Counter(link for _, _, links, _ in expected for link in links)
     most = defaultdict(int)
@@ -78,5 +77,4 @@ def test_composing_fragments_is_associative():
 
 
 def test_no_documents_have_no_alignment(no_docs):
-    corpus = CorpusAlignment(no_docs, *PATHS)
-    assert link_scores(corpus.documents(), corpus.pair_counts()).count() == 0
+    assert align_documents(no_docs, *PATHS).count() == 0

@@ -2,8 +2,8 @@
 
 The first is a byte-level BPE (``tokenizers`` file), the second a BPE on characters
 with byte fallback (``sentencepiece`` model) that puts a blank in front of a text.
-Neither joins anything across the point between a visible character and the blank
-behind it, so texts are cut there and each distinct run is encoded once.
+Neither joins anything across the end of a word, so texts are cut there and each
+distinct run is encoded once.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from dataclasses import dataclass, replace
+from itertools import chain
 
 import numpy as np
 
@@ -29,14 +30,18 @@ def byte_of_character() -> dict[str, int]:
 
 
 def safe_cuts(data: np.ndarray) -> np.ndarray:
-    """Where a blank follows a character that surely isn't white space, so that no token spans the point.
+    """Where no token can span: before a blank or line feed behind a visible character, and
+    before a full stop or comma between a letter and one of these.
 
-    Beyond ASCII only characters of two bytes from U+00C0 on count, and a blank at the
-    end of a text or line stays with the word before.
+    Beyond ASCII only characters of two bytes from U+00C0 on count as visible for sure.
     """
-    blank = np.flatnonzero((data[2:-1] == 32) & (data[3:] != 10)) + 2
-    before, second = data[blank - 1], data[blank - 2]
-    return blank[((before > 32) & (before < 127)) | ((before >= 128) & (second >= 0xC3) & (second < 0xE0))]
+    before, second = data[1:-1], data[:-2]
+    visible = ((before > 32) & (before < 127)) | ((before >= 128) & (second >= 0xC3) & (second < 0xE0))
+    white = (data == 32) | (data == 10)
+    folded = before | 32
+    stop = ((data[2:] == 46) | (data[2:] == 44)) & (folded > 96) & (folded < 123)
+    stop &= np.append(white[3:], False)
+    return np.flatnonzero((white[2:] & visible) | stop) + 2
 
 
 @dataclass
@@ -79,32 +84,53 @@ class PairedTokenizer:
         self.second_bytes = [
             bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)
         ]
-        if any(re.search("[^▁]▁", p) for p in pieces):
+        if any(re.search("[^▁]▁|[A-Za-z][.,]|\n", p) for p in pieces):
             raise ValueError(f"{second_path} has pieces that span words")
         self.a_sizes = np.zeros(max(self.first_bytes) + 1, dtype=np.int64)
         self.a_sizes[list(self.first_bytes)] = [len(t) for t in self.first_bytes.values()]
         self.b_sizes = np.array([len(t) for t in self.second_bytes])
+        self.b_starts, self.b_pool = np.cumsum(self.b_sizes) - self.b_sizes, np.frombuffer(b"".join(self.second_bytes), dtype=np.uint8)
         self.cache = TokenCache(self.encode_runs)
 
     def encode_runs(self, runs: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids by both for runs that begin with a blank; a run that either can't restore is marked."""
+        """Ids of each run by both, the second's raised by ``_SECOND``, and how many it has.
+
+        A run that the second doesn't restore is marked by its ids.
+        """
         texts = [r.decode() for r in runs]
         first = [e.ids for e in self.first.encode_batch_fast(texts, add_special_tokens=False)]
-        second = self.second.encode([t[1:] for t in texts], num_threads=1)
-        found = [
-            a + [i + _SECOND for i in b]
-            if b"".join([self.first_bytes.get(i, b"") for i in a]) == run == b"".join([self.second_bytes[i] for i in b])
-            else [_UNREADABLE]
-            for run, a, b in zip(runs, first, second, strict=True)
-        ]
-        return np.array([i for ids in found for i in ids], dtype=np.uint32), np.array([len(ids) for ids in found])
+        # Behind a line feed a run is read as inside a text; that feed and the blank put before it are two tokens.
+        second = self.second.encode(["\n" + t for t in texts], num_threads=1)
+        (a, a_sizes), (b, b_sizes) = ((np.fromiter(chain.from_iterable(x), dtype=np.uint32), np.array([len(i) for i in x])) for x in (first, second))
+        b_starts = np.cumsum(b_sizes) - b_sizes
+        b = np.delete(b, np.concatenate((b_starts, b_starts + 1)))
+        b_sizes = b_sizes - 2
+        sizes = a_sizes + b_sizes
+        starts = np.cumsum(sizes) - sizes
+        ids = np.empty(int(sizes.sum()), dtype=np.uint32)
+        ids[ragged(starts, a_sizes)], ids[ragged(starts + a_sizes, b_sizes)] = a, b + np.uint32(_SECOND)
+
+        lengths = np.array([len(r) for r in runs])
+        total = np.concatenate(([0], np.cumsum(self.b_sizes[b])))[np.concatenate(([0], np.cumsum(b_sizes)))]
+        wrong = np.diff(total) != lengths
+        restored = self.b_pool[ragged(self.b_starts[b], self.b_sizes[b])]
+        if not wrong.any():
+            unequal = np.flatnonzero(restored != np.frombuffer(b"".join(runs), dtype=np.uint8))
+            wrong[np.searchsorted(total, unequal, side="right") - 1] = True
+        else:
+            whole = restored.tobytes()
+            wrong = np.array([whole[x:y] != r for x, y, r in zip(total.tolist(), total[1:].tolist(), runs, strict=False)])
+        ids[np.repeat(wrong, sizes)] = _UNREADABLE
+        return ids, sizes
 
     def runs(self, texts: list[bytes]) -> Words:
         """The texts, each with a blank put in front, cut wherever it is safe."""
         words = words_of([b" " + t for t in texts])
         edges, ends = words.text_starts[:-1], words.text_starts[1:] - 1
-        cuts = safe_cuts(words.data[: words.text_starts[-1]])
-        starts = np.sort(np.concatenate((edges, cuts)))
+        inside = np.ones(words.text_starts[-1], dtype=bool)
+        inside[ends] = False
+        cuts = safe_cuts(words.data[: len(inside)])
+        starts = np.sort(np.concatenate((edges, cuts[inside[cuts]])))
         first = np.searchsorted(starts, words.text_starts)
         stops = np.append(starts[1:], 0)
         stops[first[1:] - 1] = ends
@@ -169,6 +195,27 @@ class PairedTokenizer:
         return digits[used], np.diff(sizes[a_total + b_total], prepend=0)
 
 
+class Grown:
+    """An array that rows are appended to; it moves only when its room doubles."""
+
+    def __init__(self, width: tuple[int, ...] = ()):
+        self.room = np.zeros((1024, *width), dtype=np.int64)
+        self.size = 0
+
+    @property
+    def rows(self) -> np.ndarray:
+        return self.room[: self.size]
+
+    def append(self, new: np.ndarray) -> None:
+        end = self.size + len(new)
+        if end > len(self.room):
+            room = np.zeros((max(end, 2 * len(self.room)), *self.room.shape[1:]), dtype=np.int64)
+            room[: self.size] = self.rows
+            self.room = room
+        self.room[self.size : end] = new
+        self.size = end
+
+
 class RunTable:
     """What each distinct run of text adds to the document that holds it.
 
@@ -180,19 +227,25 @@ class RunTable:
     def __init__(self, tokenizer: PairedTokenizer, limit: int = 1_000_000):
         self.tokenizer = tokenizer
         self.cache = TokenCache(self._learn, limit)
+        self.counts = (np.array([np.iinfo(np.int64).max]), np.zeros(1, dtype=np.int64), np.zeros(1, dtype=bool))
         self._clear()
 
     def _clear(self) -> None:
-        self.totals = np.zeros((0, 7), dtype=np.int64)
+        self._totals, self._links = Grown((7,)), Grown()
         self.texts: list[bytes] = []
-        self.links = np.zeros(0, dtype=np.int64)
-        self.counts = (np.array([np.iinfo(np.int64).max]), np.zeros(1, dtype=np.int64), np.zeros(1, dtype=bool))
+
+    @property
+    def totals(self) -> np.ndarray:
+        return self._totals.rows
+
+    @property
+    def links(self) -> np.ndarray:
+        """The links of all runs, in the order of the runs."""
+        return self._links.rows
 
     def _learn(self, runs: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         if not len(self.cache.keys) and len(self.texts):
-            counts = self.counts
             self._clear()
-            self.counts = counts
         ids, sizes = self.tokenizer.encode_runs(runs)
         run, ids = np.repeat(np.arange(len(runs)), sizes), ids.astype(np.int64)
         read, second = ids < _UNREADABLE, ids >= _SECOND
@@ -209,7 +262,8 @@ class RunTable:
         stops, text = np.concatenate(([0], np.cumsum(letter_sizes)))[groups].tolist(), letters.tobytes()
         self.texts += [text[a:b] for a, b in zip([0, *stops], stops, strict=False)]
         new[:, 4:6] = self._scores(found.links, new[:, 3])
-        self.links, self.totals = np.concatenate((self.links, found.links)), np.concatenate((self.totals, new))
+        self._links.append(found.links)
+        self._totals.append(new)
         return np.arange(len(self.texts) - len(runs), len(self.texts)), np.ones(len(runs), dtype=np.int64)
 
     def _scores(self, links: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -26,7 +26,7 @@ from starledger.llm.token_cache import ragged
 RANGE_BYTES = 1 << 16
 FAN = 16
 BLOCK_PAIRS = 1 << 20
-CHUNK_BYTES = 1 << 19
+CHUNK_BYTES = 1 << 22
 
 _INTS, _LONGS = pa.list_(pa.int32()), pa.list_(pa.int64())
 _NUMBERS = ("row", "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
@@ -128,7 +128,9 @@ def long_parts(docs: DataFrame, paths: tuple[str, str], range_bytes: int = RANGE
         for batch, texts in text_chunks(batches):
             for row, doc_id, text in zip(batch.column("row").to_pylist(), batch.column("doc_id").to_pylist(), texts, strict=True):
                 whole = b" " + text
-                cuts, starts = safe_cuts(np.frombuffer(whole, np.uint8)), [0]
+                data, starts = np.frombuffer(whole, np.uint8), [0]
+                cuts = safe_cuts(data)
+                cuts = cuts[(data[cuts] == 32) & (cuts < len(data) - 1)]
                 while (place := int(np.searchsorted(cuts, starts[-1] + range_bytes))) < len(cuts):
                     starts.append(int(cuts[place]))
                 runs = [whole[a + 1 : b] for a, b in zip(starts, [*starts[1:], len(whole)], strict=True)]

@@ -91,6 +91,33 @@ def with_tile(
     )
 
 
+def with_group_tiles(
+    df: DataFrame,
+    group: str,
+    order: list[Column],
+    tile_col: str,
+    tiles: int,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add the equal-count tile (1..tiles) of each row within its ``group``, for all
+    groups at once.  One ranking over (group, ``order``) serves them all, so neither a
+    large group nor many small ones meet in one task.  ``group`` must not be null."""
+    ranked, _ = with_global_rank(df, [F.col(group).asc(), *order], "_tile_rank", num_partitions)
+    sizes = ranked.groupBy(F.col(group).alias("_group")).agg(
+        F.min("_tile_rank").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    rank, n = F.col("_tile_rank") - F.col("_first"), F.col("_n")
+    # The first n mod tiles tiles take one row more than the rest.
+    small, more = F.floor(n / tiles), n % tiles
+    cut = more * (small + 1)
+    tile = F.when(rank < cut, F.floor(rank / (small + 1))).otherwise(more + F.floor((rank - cut) / F.greatest(small, F.lit(1))))
+    return (
+        ranked.join(sizes, F.col(group) == F.col("_group"))
+        .withColumn(tile_col, (tile + 1).cast("int"))
+        .drop("_tile_rank", "_group", "_first", "_n")
+    )
+
+
 def with_running_total(
     df: DataFrame,
     order: list[Column],

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starledger.operators import baskets, customers, retention, rfm, sales
+from starledger.operators import baskets, customers, migration, retention, rfm, sales
 from starledger.session import new_run_folder, prepare_session
 from starledger.sources.tables import Warehouse, read_warehouse, register_views
 
@@ -193,3 +193,8 @@ def warehouse_sql_query(spark: SparkSession, data_dir: str, sql: str = ANALYST_Q
     """An analyst's SQL statement over the warehouse views (by default,
     revenue, units and buyers per country and month)."""
     return query_warehouse(spark, data_dir, sql)
+
+
+def rfm_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers that moved from one RFM segment to another, for each month with sales."""
+    return migration.segment_migration(_warehouse(spark, data_dir))

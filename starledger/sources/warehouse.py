@@ -45,9 +45,24 @@ class WarehouseStore:
     def read(self) -> Warehouse:
         return Warehouse(**{n: self.table(n) for n in WAREHOUSE_TABLES})
 
-    def table(self, name: str) -> DataFrame:
-        rows = read_table(self.spark, self.root, name)
-        return rows if self.base is None else read_table(self.spark, self.base, name).unionByName(rows)
+    def table(self, name: str, places: bool = False) -> DataFrame:
+        return read_table(self.spark, self.root, name, self.base, places)
+
+    def swap_files(self, changes: dict[str, tuple[list[str], DataFrame]]) -> None:
+        """Put new rows in the place of some data files, in all given tables at once.
+
+        ``changes`` has for each table the files to leave out (as in its column of places)
+        and the rows that replace theirs.  The rows are written beside the tables and
+        count from the moment the list of swapped files is stored, in one file.  The old
+        files stay where they are, unread.
+        """
+        run = f"swap-{uuid.uuid4().hex}"
+        for name, (_, rows) in changes.items():
+            rows.select(*TABLE_SCHEMAS[name].fieldNames()).write.parquet(f"{self.root}/{run}/{name}.parquet")
+        swapped = [(name, run, file) for name, (files, _) in changes.items() for file in files or [None]]
+        if swapped:
+            listed = self.spark.createDataFrame(swapped, "table_name string, run string, replaced string")
+            self.append_side_table("swapped_files", listed.coalesce(1))
 
     def new_load_log(self) -> "LoadLog":
         return LoadLog(self, uuid.uuid4().hex)

@@ -25,6 +25,14 @@ def keyed_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     )
 
 
+def free_name(rows: DataFrame, stem: str) -> str:
+    """A column name that ``rows`` doesn't have yet, whatever its case."""
+    taken = {c.lower() for c in rows.columns}
+    while stem.lower() in taken:
+        stem += "_"
+    return stem
+
+
 def text_chunks(
     batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES, text: str = "text"
 ) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:

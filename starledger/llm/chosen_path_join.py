@@ -3,24 +3,29 @@
 Two documents are linked if their sets of five-word shingles have a Jaccard
 similarity of at least 0.8.  Sets are split recursively on tokens that they share:
 a run picks a min-hash of each set, and sets with the same value stay together.
-Small buckets are compared directly.  Large ones are split again by a random
+Small buckets are compared directly.  In a large one, every set is held against one of
+them, the pivot.  What is close to the pivot leaves the bucket, because all that is
+similar to it is then linked to the pivot as well; so groups of copies are not
+carried along.  The rest is split again by a random
 choice of further min-hashes that depends only on the path taken so far, so similar
 sets choose alike.  Several runs bring the chance of missing a pair below the
-target, even if all its buckets are large and are split to the last level.  What is found is only a candidate: every candidate group is then compared
-exactly, on whole shingle sets, in blocks.
+target, even if all its buckets are large and are split to the last level.  What is
+found is only a candidate: every candidate group is then compared exactly, on whole
+shingle sets, in blocks.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starledger.llm.arrow_tasks import batch_of, keyed_texts, text_chunks
+from starledger.llm.arrow_tasks import batch_of, free_name, keyed_texts, text_chunks
 from starledger.llm.staging import components, staged
 from starledger.llm.word_arrays import Words, mix, ngrams, words_of
 
@@ -30,6 +35,7 @@ MISS = 1e-7
 HASHES = 64
 BUCKET = 128
 LEVELS = 4
+CLOSE = 16  # of the min-hashes; a set that differs from a pivot in no more leaves with it
 BLOCK = 256
 _CHANCE = 1 / (SIMILARITY * HASHES)
 _DRAW = np.random.default_rng(11)
@@ -161,6 +167,29 @@ def _spanning(keys: np.ndarray, alike: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(keys[own].tolist(), keys[root[own]].tolist(), strict=True))
 
 
+def _held_against_pivots(large: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links ``a``, ``b`` to the pivots of large buckets, and the ``path`` and ``key`` that stay in them.
+
+    Each bucket's pivot is its ``least`` key.  Where two sets are alike, their signatures
+    differ in no more than a number of places; if one also differs from the pivot in at
+    most ``CLOSE``, the other differs from it in at most the sum, and is linked to the pivot.
+    """
+    least, _ = miss_targets()
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("equal", pa.int32())])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, two = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, HASHES) for c in ("signature", "pivot"))
+            yield batch_of(schema, [batch.column("key"), batch.column("least"), (one == two).sum(axis=1)])
+
+    pivots = sets.select(F.col("key").alias("least"), F.col("signature").alias("pivot"))
+    # Most sets meet the same pivot in several runs.
+    pairs = large.filter("key <> least").select("key", "least").distinct().join(sets, "key").join(pivots, "least")
+    compared = staged(pairs.select("key", "signature", "least", "pivot").mapInArrow(compare, "a long, b long, equal int"), "pivots")
+    near = compared.filter(F.col("equal") >= HASHES - CLOSE).select(F.col("a").alias("key"), F.col("b").alias("least"))
+    return compared.filter(F.col("equal") >= least - CLOSE).select("a", "b"), large.join(near, ["key", "least"], "left_anti").select("path", "key")
+
+
 def candidate_links(sets: DataFrame) -> DataFrame:
     """Links between the keys of sets that some run brought together."""
     _, runs = miss_targets()
@@ -180,11 +209,10 @@ def candidate_links(sets: DataFrame) -> DataFrame:
         elif large.isEmpty():
             break
         else:
-            nodes = _paths(large.select("path", "key").join(sets, "key").select("path", "key", "signature"))
-    links = found[0]
-    for more in found[1:]:
-        links = links.union(more)
-    return links
+            links, left = _held_against_pivots(large, sets)
+            found.append(links)
+            nodes = _paths(left.join(sets, "key").select("path", "key", "signature"))
+    return reduce(DataFrame.union, found)
 
 
 def exact_links(sets: list[np.ndarray], left: np.ndarray, similarity: float) -> np.ndarray:
@@ -293,8 +321,9 @@ def keep_one_per_class(docs: DataFrame) -> DataFrame:
     Of each class the document with the smallest id stays, and of rows that repeat
     both id and text one.
     """
+    first, text = (free_name(docs, n) for n in ("first", "hash"))
     own = _classified(docs).filter(F.col("doc_id").eqNullSafe(F.col("class_id")))
-    first = own.groupBy("root").agg(F.min(F.struct("doc_id", "hash")).alias("_first")).select("_first")
-    text = F.xxhash64(F.coalesce("text", F.lit("")))
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_first.doc_id")) & (text == F.col("_first.hash"))
-    return docs.join(first, same, "left_semi").withColumn("_text", text).dropDuplicates(["doc_id", "_text"]).drop("_text")
+    kept = own.groupBy("root").agg(F.min(F.struct("doc_id", "hash")).alias(first)).select(first)
+    hashed = docs.withColumn(text, F.xxhash64(F.coalesce("text", F.lit(""))))
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col(f"{first}.doc_id")) & (F.col(text) == F.col(f"{first}.hash"))
+    return hashed.join(kept, same, "left_semi").dropDuplicates(["doc_id", text]).drop(text)

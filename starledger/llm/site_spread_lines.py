@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starledger.llm.arrow_tasks import free_name
+
 LEAST_SITES = 10
 LEAST_WORDS = 3
 SKETCH_BITS = 10
@@ -61,7 +63,8 @@ def drop_boilerplate(docs: DataFrame, least_sites: int = LEAST_SITES) -> DataFra
     first place there.  So no text vanishes from the corpus.  Lines are compared
     without blanks around them; lines of under three words always stay.  A
     document may end up empty; null texts stay null.  Two helper columns follow:
-    ``_lines`` and ``_removed`` count its lines and those cut.
+    ``_lines`` and ``_removed`` count its lines and those cut (with a further ``_`` where
+    the table has such a column).
     """
     lines = document_lines(docs)
     cut = (
@@ -73,11 +76,11 @@ def drop_boilerplate(docs: DataFrame, least_sites: int = LEAST_SITES) -> DataFra
     )
     identity, text_hash = _key()
     kept = F.filter(F.split("text", "\n"), lambda line, at: ~F.map_contains_key("_cut", at))
-    return docs.join(cut, (identity == F.col("_cut_id")) & (text_hash == F.col("_cut_hash")), "left").select(
-        *[
-            F.when(F.col("_cut").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text") if c == "text" else F.col(f"`{c}`")
-            for c in docs.columns
-        ],
-        F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n"))).alias("_lines"),
-        F.coalesce(F.size("_cut"), F.lit(0)).alias("_removed"),
+    # In a struct, no column of the table can clash with those added here.
+    rows = docs.select("doc_id", "text", F.struct("*").alias("_row"))
+    text = F.when(F.col("_cut").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text")
+    return rows.join(cut, (identity == F.col("_cut_id")) & (text_hash == F.col("_cut_hash")), "left").select(
+        *[text if c == "text" else F.col(f"_row.`{c}`") for c in docs.columns],
+        F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n"))).alias(free_name(docs, "_lines")),
+        F.coalesce(F.size("_cut"), F.lit(0)).alias(free_name(docs, "_removed")),
     )

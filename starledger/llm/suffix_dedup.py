@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starledger.llm.arrow_tasks import batch_of, text_chunks
+from starledger.llm.arrow_tasks import batch_of, free_name, text_chunks
 from starledger.llm.staging import staged
 from starledger.llm.token_cache import ragged
 from starledger.llm.word_arrays import mix
@@ -347,7 +347,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 def _with_spans(docs: DataFrame) -> DataFrame:
     """Id, text and repeated spans of every document, and its other columns as ``rest``."""
     others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
-    whole = _identified(docs, F.struct(*others, F.lit(0).alias("_")).alias("rest"))
+    whole = _identified(docs, F.struct(*others, F.lit(0).alias(free_name(docs, "_"))).alias("rest"))
     spans = repeated_spans(whole.drop("rest")).groupBy("doc_id", "key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return whole.join(spans, ["doc_id", "key"], "left").drop("key")
 

@@ -50,6 +50,30 @@ def test_near_duplicates_match_brute_force(spark, odd_docs, no_docs):
     assert chosen_path_join.near_duplicates(no_docs).count() == 0
 
 
+def test_stages_keep_columns_named_like_their_own(odd_docs):
+    names = ("_", "_cut", "_first", "_text", "_lines", "_row", "first", "hash", "spans", "rest", "key")
+    docs = odd_docs.withColumns({n: F.lit("x") for n in names})
+    for stage in (site_spread_lines.drop_boilerplate, chosen_path_join.keep_one_per_class, suffix_dedup.drop_repeats):
+        out = stage(docs).select(*docs.columns).collect()
+        assert out and all(r[n] == "x" for r in out for n in names)
+
+
+@pytest.mark.parametrize("copies", [1_000, 3_000])
+def test_groups_of_copies_leave_large_buckets(spark, copies):
+    base = words(8, 300).split()
+    texts = [(i, " ".join(w if k != i % 300 else f"new{i}" for k, w in enumerate(base))) for i in range(copies)]
+    texts += [(10_000 + i, words(100 + i, 60)) for i in range(150)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    sets = chosen_path_join._described(docs).select("key", "signature").cache()
+    _, runs = chosen_path_join.miss_targets()
+    nodes = chosen_path_join._paths(sets, runs)
+    sizes = nodes.groupBy("path").agg(F.count("*").alias("n"), F.min("key").alias("least")).filter(F.col("n") > chosen_path_join.BUCKET)
+    links, left = chosen_path_join._held_against_pivots(nodes.join(sizes, "path"), sets)
+    # Of every large bucket hardly more than the pivot goes on, and all copies hang together.
+    assert left.count() < 0.05 * copies * runs
+    assert components(links).groupBy("root").count().agg(F.max("count")).first()[0] == copies
+
+
 def test_no_large_bucket_is_dropped(spark):
     signature = bytes(4 * chosen_path_join.HASHES)
     nodes = spark.createDataFrame([(i, i, signature) for i in range(500)], "path long, key long, signature binary")
@@ -83,8 +107,8 @@ def test_boilerplate_stays_once(spark, odd_docs, no_docs):
     out = {r.doc_id: r for r in site_spread_lines.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
     assert out[0].text == rows[0][1] and out[5].text == "own line number 5\nfew words"
     assert all(out[20 + i]._removed == 0 for i in range(30)) and out[99].text is None
-    assert site_spread_lines.drop_boilerplate(odd_docs.drop("_cut")).count() == odd_docs.count()
-    assert site_spread_lines.drop_boilerplate(no_docs.drop("_cut")).count() == 0
+    assert site_spread_lines.drop_boilerplate(odd_docs).count() == odd_docs.count()
+    assert site_spread_lines.drop_boilerplate(no_docs).count() == 0
 
 
 def _cut(rows: list[tuple[int, bytes]]) -> Counter:

@@ -6,7 +6,7 @@ a run picks a min-hash of each set, and sets with the same value stay together.
 Small buckets are compared directly.  In a large one, every set is held against one of
 them, the pivot.  What is close to the pivot leaves the bucket, because all that is
 similar to it is then linked to the pivot as well; so groups of copies are not
-carried along.  The rest is split again by a random
+carried along.  Nor are sets that lie in small buckets in enough other runs.  The rest is split again by a random
 choice of further min-hashes that depends only on the path taken so far, so similar
 sets choose alike.  Several runs bring the chance of missing a pair below the
 target, even if all its buckets are large and are split to the last level.  What is
@@ -93,6 +93,16 @@ def miss_targets() -> tuple[int, int]:
     return least, runs
 
 
+def settled_runs(runs: int) -> int:
+    """In how many small buckets a set must lie to need no large one.
+
+    What tells two similar sets apart makes up a fifth of them at most, but may be all
+    in their rare shingles, which lead to small buckets.  Of ``n`` small buckets they
+    then still share each with a chance of at least ``1 - runs / (5 * n)``.
+    """
+    return next((n for n in range(1, runs) if (runs * (1 - SIMILARITY) / n) ** n <= MISS / 2 and n > runs * (1 - SIMILARITY)), runs)
+
+
 def _described(docs: DataFrame) -> DataFrame:
     """Key, shingle count and signature of every document, and a hash of its exact text."""
     schema = pa.schema([("doc_id", pa.int64()), ("hash", pa.int64()), ("key", pa.int64()), ("size", pa.int64()), ("signature", pa.binary())])
@@ -203,6 +213,10 @@ def candidate_links(sets: DataFrame) -> DataFrame:
         members = once.select(F.xxhash64("keys").alias("group"), F.explode("keys").alias("key")).join(sets, "key")
         found.append(_grouped_links(members.groupBy("group").agg(F.collect_list(F.struct("key", "signature")).alias("members")).select("members")))
         large = nodes.join(sizes.filter(F.col("n") > BUCKET), "path")
+        if not level:
+            # Sets that merely hold a frequent passage meet what is like them in their small buckets.
+            unsettled = large.groupBy("key").count().filter(F.col("count") > runs - settled_runs(runs))
+            large = large.join(unsettled.select("key"), "key", "left_semi")
         if level == LEVELS:
             # Sets that still share a bucket agree in five min-hashes: one group to compare exactly.
             found.append(large.select(F.col("key").alias("a"), F.col("least").alias("b")))

@@ -74,6 +74,17 @@ def test_groups_of_copies_leave_large_buckets(spark, copies):
     assert components(links).groupBy("root").count().agg(F.max("count")).first()[0] == copies
 
 
+def test_near_copies_among_texts_with_a_frequent_passage_are_found(spark):
+    """Every text holds one passage, from a tenth to nearly all of it; each has a near copy."""
+    passage, rows = words(3, 60), []
+    for i in range(400):
+        own = words(1_000 + i, (540, 90, 40, 15)[i % 4]).split()
+        rows += [(2 * i, f"{passage} {' '.join(own)}"), (2 * i + 1, f"{passage} {' '.join(own[:-1])} changed{i}")]
+    found = {r.doc_id: r for r in chosen_path_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    expected = _linked([text for _, text in rows])
+    assert [found[i].n_links for i, _ in rows] == expected and min(expected) > 0
+
+
 def test_no_large_bucket_is_dropped(spark):
     signature = bytes(4 * chosen_path_join.HASHES)
     nodes = spark.createDataFrame([(i, i, signature) for i in range(500)], "path long, key long, signature binary")

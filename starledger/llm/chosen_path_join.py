@@ -217,6 +217,7 @@ def candidate_links(sets: DataFrame) -> DataFrame:
             # Sets that merely hold a frequent passage meet what is like them in their small buckets.
             unsettled = large.groupBy("key").count().filter(F.col("count") > runs - settled_runs(runs))
             large = large.join(unsettled.select("key"), "key", "left_semi")
+        large = staged(large.select("path", "key", "least"), "large_buckets")
         if level == LEVELS:
             # Sets that still share a bucket agree in five min-hashes: one group to compare exactly.
             found.append(large.select(F.col("key").alias("a"), F.col("least").alias("b")))

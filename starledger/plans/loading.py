@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starledger.operators import cancellations, customers, loading, rfm, star, validation
 from starledger.schemas import DIMENSIONS, TABLE_KEYS, WAREHOUSE_TABLES
 from starledger.session import new_run_folder, prepare_session
+from starledger.sources.monthly_facts import MonthlyFacts
 from starledger.sources.tables import read_feed, read_table
 from starledger.sources.warehouse import LoadLog, WarehouseStore
 
@@ -132,6 +133,14 @@ def fact_load_append(spark, data_dir: str, warehouse_dir: str | None = None) ->
     return _fact_job(spark, data_dir, warehouse_dir, "append")
 
 
+def _known_keys(store: WarehouseStore, builds: loading.FeedBuilds) -> dict[str, DataFrame]:
+    """Keys that each dimension holds or would take from the feed."""
+    return {
+        t: store.table(t).select(TABLE_KEYS[t]).unionByName(builds.accepted(t).select(TABLE_KEYS[t]))
+        for t in DIMENSIONS
+    }
+
+
 def fact_load_rejects(spark, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Why today's load drops sales: one row per sale and reason, also kept in the
     side table ``quarantine_facts``.  A key counts as known if its dimension holds it
@@ -139,13 +148,28 @@ def fact_load_rejects(spark, data_dir: str, warehouse_dir: str | None = None) ->
     store = _store(spark, data_dir, warehouse_dir)
     builds = loading.FeedBuilds(read_feed(spark, data_dir))
     try:
-        known = {
-            t: store.table(t).select(TABLE_KEYS[t]).unionByName(builds.accepted(t).select(TABLE_KEYS[t]))
-            for t in DIMENSIONS
-        }
-        return store.new_load_log().quarantine("quarantine_facts", builds.fact_rejects(known))
+        rejects = builds.fact_rejects(_known_keys(store, builds))
+        return store.new_load_log().quarantine("quarantine_facts", rejects)
+    finally:
+        builds.release()
+
+
+def monthly_fact_store(spark, data_dir: str, facts_dir: str | None = None) -> DataFrame:
+    """Load today's new facts into a fact table laid out by month; return the whole table.
+
+    An empty table first takes over the stored facts.  New are the facts whose grain the
+    table lacks, so a repeated load adds nothing."""
+    store = _store(spark, data_dir, None)
+    facts = MonthlyFacts(spark, facts_dir or new_run_folder(spark, "monthly-facts"))
+    if not facts.pieces():
+        facts.add(store.table("fact_invoices"))
+    builds = loading.FeedBuilds(read_feed(spark, data_dir))
+    try:
+        candidates = loading.fact_load_candidates(builds, _known_keys(store, builds))
+        facts.add(loading.new_fact_rows(candidates, facts.read(), minute_keys=builds.minute_keys()))
     finally:
         builds.release()
+    return facts.read()
 
 
 def cancellation_matching(spark, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -32,3 +32,10 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
         return False
     files = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isFile()]
     return any(name[0] not in "._" for name in files)
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths of the files and folders that match a Hadoop path pattern."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [s.getPath().toString() for s in fs.globStatus(hpath) or []]

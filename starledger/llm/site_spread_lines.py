@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from starledger.llm.arrow_tasks import free_name
 
 LEAST_SITES = 10
-LEAST_WORDS = 3
 SKETCH_BITS = 10
 #: Estimates this far from the threshold, as a share of it, are settled by exact counts.
 MARGIN = 0.25
@@ -26,11 +25,11 @@ def _key() -> list[Column]:
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
-    """Lines of at least three words: document key, position, site and a hash of the trimmed line."""
+    """Lines that aren't blank: document key, position, site and a hash of the trimmed line."""
     line = F.trim(F.col("_line"))
     return (
         docs.select(*_key(), F.coalesce("source", F.lit("")).alias("_site"), F.posexplode(F.split("text", "\n")).alias("_at", "_line"))
-        .filter(F.size(F.split(line, r"\s+", LEAST_WORDS)) >= LEAST_WORDS)
+        .filter(line.rlike(r"\S"))
         .select("_id", "_hash", "_at", "_site", F.xxhash64(line, F.length(line)).alias("_key"))
     )
 
@@ -61,7 +60,7 @@ def drop_boilerplate(docs: DataFrame, least_sites: int = LEAST_SITES) -> DataFra
     A line found on ``least_sites`` sites (column ``source``, null being one site)
     stays only where it stands first: in the document with the smallest id, at its
     first place there.  So no text vanishes from the corpus.  Lines are compared
-    without blanks around them; lines of under three words always stay.  A
+    without blanks around them; blank lines always stay.  A
     document may end up empty; null texts stay null.  Two helper columns follow:
     ``_lines`` and ``_removed`` count its lines and those cut (with a further ``_`` where
     the table has such a column).

@@ -113,10 +113,10 @@ def test_components_are_whole_or_fail(spark):
 
 
 def test_boilerplate_stays_once(spark, odd_docs, no_docs):
-    rows = [(i, f"own line number {i}\n  Shared by all sites \nfew words", f"s{i}") for i in range(12)]
+    rows = [(i, f"own line number {i}\n  Shared by all sites \n \nLog in", f"s{i}") for i in range(12)]
     rows += [(20 + i, f"Shared by nine sites\ntext {i}", f"s{i % 9}") for i in range(30)] + [(99, None, None)]
     out = {r.doc_id: r for r in site_spread_lines.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
-    assert out[0].text == rows[0][1] and out[5].text == "own line number 5\nfew words"
+    assert out[0].text == rows[0][1] and out[5].text == "own line number 5\n "
     assert all(out[20 + i]._removed == 0 for i in range(30)) and out[99].text is None
     assert site_spread_lines.drop_boilerplate(odd_docs).count() == odd_docs.count()
     assert site_spread_lines.drop_boilerplate(no_docs).count() == 0

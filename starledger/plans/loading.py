@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starledger.operators import cancellations, customers, loading, rfm, star, validation
+from starledger.operators import cancellations, customers, loading, reconciliation, rfm, star, validation
 from starledger.schemas import DIMENSIONS, TABLE_KEYS, WAREHOUSE_TABLES
 from starledger.session import new_run_folder, prepare_session
 from starledger.sources.monthly_facts import MonthlyFacts
@@ -154,6 +154,21 @@ def fact_load_rejects(spark, data_dir: str, warehouse_dir: str | None = None) ->
         builds.release()
 
 
+def feed_reconciliation(spark, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Lines, units and amount of each delivered file by what today's load does with them.
+    Nothing is loaded."""
+    store = _store(spark, data_dir, warehouse_dir)
+    feed = read_feed(spark, data_dir)
+    builds = loading.FeedBuilds(feed)
+    try:
+        rejects = builds.fact_rejects(_known_keys(store, builds))
+        fates = reconciliation.sale_fates(builds.consolidated, rejects, store.table("fact_invoices"))
+        counts = reconciliation.line_fates(feed, fates)
+        return store.new_load_log().quarantine("reconciled_lines", counts)
+    finally:
+        builds.release()
+
+
 def monthly_fact_store(spark, data_dir: str, facts_dir: str | None = None) -> DataFrame:
     """Load today's new facts into a fact table laid out by month; return the whole table.
 

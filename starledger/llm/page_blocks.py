@@ -23,7 +23,6 @@ BLOCK_TAGS = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CLOSED_BY_NEXT = {"li": "li", "dt": "dd dt", "dd": "dd dt", "td": "td th", "th": "td th", "tr": "tr td th", "option": "option"}
-_MOST_OPEN = 200
 
 
 @dataclass(slots=True)
@@ -32,7 +31,7 @@ class Block:
 
     text: str
     link_chars: int
-    elements: tuple[str, ...]  # open elements from the outermost on: tag, then parts of its class and id
+    elements: tuple[str, ...]  # different open elements, the innermost last: tag, then parts of its class and id
 
 
 def _element(name: str, attributes: str) -> str:
@@ -50,7 +49,8 @@ def leaf_blocks(page: str) -> list[Block]:
     """
     blocks: list[Block] = []
     open_tags: list[str] = []
-    elements: list[str] = []
+    # For each open tag the different elements up to it, so that blocks share them however deep they lie.
+    elements: list[tuple[str, ...]] = [()]
     parts: list[str] = []
     link_chars = 0
 
@@ -58,12 +58,12 @@ def leaf_blocks(page: str) -> list[Block]:
         nonlocal link_chars
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append(Block(text, link_chars, tuple(elements)))
+            blocks.append(Block(text, link_chars, elements[-1]))
         parts.clear()
         link_chars = 0
 
     def close(at: int) -> None:
-        del open_tags[at:], elements[at:]
+        del open_tags[at:], elements[at + 1 :]
 
     position = 0
     for tag in _MARKUP.finditer(page):
@@ -89,9 +89,11 @@ def leaf_blocks(page: str) -> list[Block]:
                 close(len(open_tags) - 1 - open_tags[::-1].index("p"))
             if open_tags and open_tags[-1] in _CLOSED_BY_NEXT.get(name, "").split():
                 close(len(open_tags) - 1)
-            if len(open_tags) < _MOST_OPEN and not tag["attributes"].endswith("/"):
+            if not tag["attributes"].endswith("/"):
                 open_tags.append(name)
-                elements.append(_element(name, tag["attributes"]))
+                element, outer = _element(name, tag["attributes"]), elements[-1]
+                same = outer and outer[-1] == element
+                elements.append(outer if same else (*(e for e in outer if e != element), element))
     parts.append(page[position:])
     finish()
     return blocks

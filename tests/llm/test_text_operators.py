@@ -135,6 +135,9 @@ def test_main_text_of_pages(spark):
         "<div id=comments><p>Nice one, thanks for this.</p></div><script>var x='<p>';</script><footer>© someone</footer>"
     )
     assert main_text(field, page) == "Title & more\nFirst bold text here.\nSecond."
+    # However many elements are open, the article is found and what follows it stays out.
+    for many in (250, 5_000):
+        assert main_text(field, "<div>" * many + page) == main_text(field, page)
     pages = spark.createDataFrame([(1, "u", page), (2, None, None), (3, "v", "<<p <!-- x")], "page_id long, url string, html string")
     assert {r.page_id: r.n_chars for r in extract_pages(pages, field).collect()}[2] == 0
 

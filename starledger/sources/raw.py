@@ -111,7 +111,8 @@ def read_cells(
         Window.unboundedPreceding, -1
     )
     splits = splits.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
-    numbered = scanned.join(splits, ["_path", "_block"])
+    # One small row per split: the lines stay where they were read.
+    numbered = scanned.join(F.broadcast(splits), ["_path", "_block"])
 
     # Paths come percent-encoded, but with plus signs as they are.
     path_text = F.url_decode(F.replace(F.col("_path"), F.lit("+"), F.lit("%2B")))

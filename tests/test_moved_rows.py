@@ -37,3 +37,14 @@ def test_stored_grains_are_dealt_once(spark):
     new = loading.skip_stored_grains(facts.select(*FACT_GRAIN), facts.union(facts))
     assert count(new, "HashAggregate") == 0
     assert new.isEmpty()
+
+
+def test_reading_deliveries_leaves_lines_where_they_were_read(spark, scratch):
+    for name, texts in {"a.csv": ["MUG", "MUG"], "b.csv": ["BIG MUG", ""]}.items():
+        with open(os.path.join(scratch, name), "w") as file:
+            file.write("\n".join([",".join(RAW_COLUMNS), *(f"1,A,{text},2,1/5/2024 12:30,1.5,7,UK" for text in texts)]))
+    cells = read_cells(spark, scratch)
+    assert count(cells, "SortMergeJoin") == 0
+    assert sorted((r.src_file, r.line_no, r.Description) for r in cells.collect()) == [
+        ("a.csv", 1, "MUG"), ("a.csv", 2, "MUG"), ("b.csv", 1, "BIG MUG"), ("b.csv", 2, None),
+    ]

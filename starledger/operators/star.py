@@ -19,16 +19,24 @@ def _file_order():
     return F.struct("src_file", "line_no")
 
 
+def _last_values(lines: DataFrame, key: str, value: str, per: tuple[str, ...]) -> DataFrame:
+    """The ``value`` on each ``key``'s last line in file order.
+
+    Lines of one file, key and value are reduced to their last position first.  Few
+    rows are then left to sort, however many lines repeat a text."""
+    groups = dict.fromkeys([*per, "src_file", key, value])
+    last = lines.groupBy(*groups).agg(F.max("line_no").alias("line_no"))
+    return last.groupBy(*per, key).agg(F.max_by(value, _file_order()).alias(value))
+
+
 def build_dim_customer(feed: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     """One country per customer: the Country of the customer's last line in
     file order, among lines where neither CustomerID nor Country is null.
     Ids of zero or below stay; country text is kept exactly.  ``per`` names
     columns (such as ``src_file``) to build one dimension per value of."""
-    return (
-        feed.where(F.col("CustomerID").isNotNull() & F.col("Country").isNotNull())
-        .groupBy(*per, F.col("CustomerID").alias("customer_id"))
-        .agg(F.max_by("Country", _file_order()).alias("country"))
-    )
+    lines = feed.where(F.col("CustomerID").isNotNull() & F.col("Country").isNotNull())
+    last = _last_values(lines, "CustomerID", "Country", per)
+    return last.select(*per, F.col("CustomerID").alias("customer_id"), F.col("Country").alias("country"))
 
 
 def with_calendar_parts(
@@ -61,12 +69,10 @@ def build_dim_product(feed: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     """One description per stock code, from the code's last line in file
     order among lines priced above zero; apostrophes removed, nothing else
     changed.  A null description on that line stays null."""
-    return (
-        feed.where((F.col("UnitPrice") > 0) & F.col("StockCode").isNotNull())
-        .groupBy(*per, F.col("StockCode").alias("product_id"))
-        .agg(F.max_by("Description", _file_order()).alias("description"))
-        .withColumn("description", F.replace(F.col("description"), F.lit("'"), F.lit("")))
-    )
+    lines = feed.where((F.col("UnitPrice") > 0) & F.col("StockCode").isNotNull())
+    last = _last_values(lines, "StockCode", "Description", per)
+    description = F.replace(F.col("Description"), F.lit("'"), F.lit(""))
+    return last.select(*per, F.col("StockCode").alias("product_id"), description.alias("description"))
 
 
 def with_line_minute(feed: DataFrame) -> DataFrame:

@@ -48,3 +48,12 @@ def test_reading_deliveries_leaves_lines_where_they_were_read(spark, scratch):
     assert sorted((r.src_file, r.line_no, r.Description) for r in cells.collect()) == [
         ("a.csv", 1, "MUG"), ("a.csv", 2, "MUG"), ("b.csv", 1, "BIG MUG"), ("b.csv", 2, None),
     ]
+
+
+def test_dimensions_sort_no_lines(spark):
+    feed = spark.createDataFrame(LINES, FEED_SCHEMA)
+    built = star.build_dim_product(feed)
+    # The lines themselves meet in a hash table; only what is left of them is sorted.
+    assert count(built, "HashAggregate") == 2
+    assert [tuple(r) for r in built.collect()] == [("A", None)]
+    assert [tuple(r) for r in star.build_dim_customer(feed).collect()] == [(7, "Peru")]

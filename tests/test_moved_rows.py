@@ -57,3 +57,12 @@ def test_dimensions_sort_no_lines(spark):
     assert count(built, "HashAggregate") == 2
     assert [tuple(r) for r in built.collect()] == [("A", None)]
     assert [tuple(r) for r in star.build_dim_customer(feed).collect()] == [(7, "Peru")]
+
+
+def test_offers_count_each_pair_of_products_once(spark):
+    # Made-up purchases: customer 1 lacks C and D, which 2 and 3 bought with A and B.
+    bought = [(1, "A"), (1, "B"), (2, "A"), (2, "B"), (2, "C"), (3, "A"), (3, "D"), (None, "A")]
+    facts = spark.createDataFrame(bought, "customer_id long, product_id string")
+    offers = baskets.similar_product_offers(facts, spark.createDataFrame([(1,)], "customer_id long"))
+    assert "_known#" in physical_plan(offers) and " < _product" in physical_plan(offers)
+    assert [tuple(r) for r in offers.orderBy("rank").collect()] == [(1, 1, "C", 2), (1, 2, "D", 1)]

@@ -40,6 +40,7 @@ class FeedBuilds:
             for table, build in DIMENSION_BUILDS.items()
         }
         self.consolidated = star.consolidate_lines(feed).persist(StorageLevel.MEMORY_AND_DISK)
+        self._missing: list[DataFrame] = []
 
     def accepted(self, table: str) -> DataFrame:
         return constraints.accepted_rows(self.dims[table], table)
@@ -51,16 +52,31 @@ class FeedBuilds:
         """Minute keys of the feed (a superset of its facts' minutes)."""
         return self.dims["dim_date"].select("datetime_id")
 
-    def facts(self, dim_keys: dict[str, DataFrame]) -> DataFrame:
-        """Fact rows whose three keys are in ``dim_keys``."""
-        return star.fact_candidates(
-            self.consolidated, dim_keys["dim_customer"], dim_keys["dim_date"], dim_keys["dim_product"]
-        )
-
-    def fact_rejects(self, dim_keys: dict[str, DataFrame]) -> DataFrame:
+    def missing_keys(self, dim_keys: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Per dimension, the keys of the feed's sales that ``dim_keys`` lacks.
+
+        There are few, as a rule.  They are worked out at once and kept, so that Spark knows
+        their size and sends them to the sales instead of dealing out all sales by key."""
+        sales = star.positive_sales(self.consolidated)
+        found = {}
+        for key, (table, _) in FACT_FOREIGN_KEYS.items():
+            lacking = sales.select(key).distinct().join(dim_keys[table].select(key), key, "left_anti")
+            found[table] = lacking.persist(StorageLevel.MEMORY_AND_DISK)
+            self._missing.append(lacking)
+            lacking.count()
+        return found
+
+    def facts(self, missing: dict[str, DataFrame]) -> DataFrame:
+        """Fact rows with none of their three keys in ``missing``."""
+        sales = star.positive_sales(self.consolidated)
+        for key, (table, _) in FACT_FOREIGN_KEYS.items():
+            sales = sales.join(missing[table], key, "left_anti")
+        return star.fact_values(sales)
+
+    def fact_rejects(self, missing: dict[str, DataFrame]) -> DataFrame:
         """What :func:`fact_rejects` finds among the feed's sales."""
         rejected = {table: self.rejected(table) for table in self.dims}
-        return fact_rejects(star.positive_sales(self.consolidated), dim_keys, rejected)
+        return fact_rejects(star.positive_sales(self.consolidated), missing, rejected)
 
     def width_rejects(self, tables=tuple(DIMENSION_BUILDS)) -> DataFrame:
         """Width-rule rejects among the rows the feed offers the dimensions."""
@@ -69,7 +85,7 @@ class FeedBuilds:
         )
 
     def release(self) -> None:
-        for df in list(self.dims.values()) + [self.consolidated]:
+        for df in [*self.dims.values(), self.consolidated, *self._missing]:
             df.unpersist()
 
 
@@ -88,12 +104,12 @@ def new_dimension_rows(candidates: DataFrame, stored: DataFrame, table: str) ->
 
 
 def fact_rejects(
-    sales: DataFrame, dim_keys: dict[str, DataFrame], rejected: dict[str, DataFrame]
+    sales: DataFrame, missing: dict[str, DataFrame], rejected: dict[str, DataFrame]
 ) -> DataFrame:
     """Why consolidated sales cannot become facts, one row per sale and reason.
 
-    ``missing_customer``, ``missing_date`` and ``missing_product``: the key is not
-    in ``dim_keys``; ``dimension_rejected`` tells whether the feed did offer that
+    ``missing_customer``, ``missing_date`` and ``missing_product``: the key is
+    among the ``missing`` ones; ``dimension_rejected`` tells whether the feed did offer that
     dimension row and it is among the ``rejected`` ones.  ``<column>_too_long``: a
     text is too wide for the fact table.  Sales without a reason are absent.
     """
@@ -104,7 +120,7 @@ def fact_rejects(
     for key, (dim, label) in FACT_FOREIGN_KEYS.items():
         offered = rejected[dim].select(key, F.lit(True).alias("_offered"))
         frames.append(
-            sales.join(dim_keys[dim].select(key), key, "left_anti")
+            sales.join(missing[dim], key, "left_semi")
             .join(offered, key, "left")
             .withColumn("reason", F.lit(f"missing_{label}"))
             .withColumn("dimension_rejected", F.coalesce("_offered", F.lit(False)))
@@ -119,10 +135,10 @@ def fact_rejects(
     )
 
 
-def fact_load_candidates(builds: FeedBuilds, dim_keys: dict[str, DataFrame]) -> DataFrame:
-    """Fact rows of the feed checked against the given dimension keys, less
-    those breaking a width rule."""
-    return constraints.accepted_rows(builds.facts(dim_keys), "fact_invoices")
+def fact_load_candidates(builds: FeedBuilds, missing: dict[str, DataFrame]) -> DataFrame:
+    """Fact rows of the feed without a missing dimension key, less those breaking
+    a width rule."""
+    return constraints.accepted_rows(builds.facts(missing), "fact_invoices")
 
 
 def skip_stored_grains(

@@ -19,6 +19,15 @@ def _file_order():
     return F.struct("src_file", "line_no")
 
 
+def dealt_by_lines(feed: DataFrame) -> DataFrame:
+    """The lines dealt out by file and ``_block`` of some thousand lines.
+
+    Copies of a line meet in one task, which then needs no further exchange to count them
+    once.  Blocks are much alike in size, and neighbouring lines stay together, which
+    packs well."""
+    return feed.withColumn("_block", F.shiftright("line_no", 12)).repartition("src_file", "_block")
+
+
 def _last_values(lines: DataFrame, key: str, value: str, per: tuple[str, ...]) -> DataFrame:
     """The ``value`` on each ``key``'s last line in file order.
 
@@ -88,9 +97,8 @@ def consolidate_lines(feed: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     time, are dropped.  Each stored line counts once; repeats of a product at
     one price add up and negative lines net off (a null quantity counts 0).
 
-    Copies of a line are removed by grouping on the line itself
-    (``src_file``, ``line_no``), which spreads evenly however large one
-    invoice is; the sum over the grain is then combined map-side first, so a
+    Copies of a line are removed where its block of lines is gathered, which
+    spreads evenly however large one invoice is; the sum over the grain is then combined map-side first, so a
     grain holding a huge share of the lines still reaches its final task as
     one partial sum per partition.
     """
@@ -115,7 +123,7 @@ def consolidate_lines(feed: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
         )
     )
     groups = [f"_per_{c}" for c in per] + FACT_GRAIN
-    one_per_line = lines.groupBy(*groups, "src_file", "line_no").agg(
+    one_per_line = dealt_by_lines(lines).groupBy(*groups, "src_file", "_block", "line_no").agg(
         F.first("Quantity").alias("Quantity")
     )
     summed = one_per_line.groupBy(*groups).agg(
@@ -150,7 +158,12 @@ def fact_candidates(
         .join(product_keys.select("product_id"), "product_id", "left_semi")
         .join(customer_keys.select("customer_id"), "customer_id", "left_semi")
     )
-    return kept.select(
+    return fact_values(kept)
+
+
+def fact_values(sales: DataFrame) -> DataFrame:
+    """Sales with the columns of a fact other than its key."""
+    return sales.select(
         "invoice_id",
         "datetime_id",
         "product_id",

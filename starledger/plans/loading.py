@@ -46,9 +46,9 @@ def load_facts(
     """Insert the feed's fact rows, checked against the stored dimensions and
     numbered after the stored keys; return them.  Every sale that cannot become a
     fact goes to the side table ``quarantine_facts`` with its reasons."""
-    dims = {t: store.table(t) for t in DIMENSIONS}
-    log.quarantine("quarantine_facts", builds.fact_rejects(dims))
-    candidates = loading.fact_load_candidates(builds, dims)
+    missing = builds.missing_keys({t: store.table(t) for t in DIMENSIONS})
+    log.quarantine("quarantine_facts", builds.fact_rejects(missing))
+    candidates = loading.fact_load_candidates(builds, missing)
     stored = store.table("fact_invoices")
     return log.insert(
         "fact_invoices", loading.new_fact_rows(candidates, stored, mode, builds.minute_keys())
@@ -148,7 +148,7 @@ def fact_load_rejects(spark, data_dir: str, warehouse_dir: str | None = None) ->
     store = _store(spark, data_dir, warehouse_dir)
     builds = loading.FeedBuilds(read_feed(spark, data_dir))
     try:
-        rejects = builds.fact_rejects(_known_keys(store, builds))
+        rejects = builds.fact_rejects(builds.missing_keys(_known_keys(store, builds)))
         return store.new_load_log().quarantine("quarantine_facts", rejects)
     finally:
         builds.release()
@@ -161,7 +161,7 @@ def feed_reconciliation(spark, data_dir: str, warehouse_dir: str | None = None)
     feed = read_feed(spark, data_dir)
     builds = loading.FeedBuilds(feed)
     try:
-        rejects = builds.fact_rejects(_known_keys(store, builds))
+        rejects = builds.fact_rejects(builds.missing_keys(_known_keys(store, builds)))
         fates = reconciliation.sale_fates(builds.consolidated, rejects, store.table("fact_invoices"))
         counts = reconciliation.line_fates(feed, fates)
         return store.new_load_log().quarantine("reconciled_lines", counts)
@@ -180,7 +180,7 @@ def monthly_fact_store(spark, data_dir: str, facts_dir: str | None = None) -> Da
         facts.add(store.table("fact_invoices"))
     builds = loading.FeedBuilds(read_feed(spark, data_dir))
     try:
-        candidates = loading.fact_load_candidates(builds, _known_keys(store, builds))
+        candidates = loading.fact_load_candidates(builds, builds.missing_keys(_known_keys(store, builds)))
         facts.add(loading.new_fact_rows(candidates, facts.read(), minute_keys=builds.minute_keys()))
     finally:
         builds.release()

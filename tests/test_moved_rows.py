@@ -66,3 +66,15 @@ def test_offers_count_each_pair_of_products_once(spark):
     offers = baskets.similar_product_offers(facts, spark.createDataFrame([(1,)], "customer_id long"))
     assert "_known#" in physical_plan(offers) and " < _product" in physical_plan(offers)
     assert [tuple(r) for r in offers.orderBy("rank").collect()] == [(1, 1, "C", 2), (1, 2, "D", 1)]
+
+
+def test_sales_stay_in_place_when_their_keys_are_checked(spark):
+    builds = loading.FeedBuilds(spark.createDataFrame(LINES, FEED_SCHEMA))
+    # More customers than Spark would send to every task; all but one key of the feed is known.
+    known = {**builds.dims, "dim_customer": spark.range(2_000_000).withColumnRenamed("id", "customer_id")}
+    known["dim_date"] = known["dim_date"].where("day = 5")
+    facts = builds.facts(builds.missing_keys(known))
+    joins = physical_plan(facts).split("InMemoryRelation")[0]
+    assert joins.count("BroadcastHashJoin") == 3 and "SortMergeJoin" not in joins
+    assert [(r.invoice_id, r.quantity) for r in facts.collect()] == [("1", 4)]
+    builds.release()

@@ -2,30 +2,31 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from starledger.functions.invoice_time import invoice_minute, minute_key
 from starledger.functions.money import MONEY_DECIMAL
+from starledger.operators import star
 from starledger.schemas import FACT_GRAIN
 
 
 def sale_fates(consolidated: DataFrame, rejected: DataFrame, stored_facts: DataFrame) -> DataFrame:
-    """``fate`` of every consolidated group of lines, beside its grain.
+    """``fate`` of the groups of lines that aren't loaded, by their grain.
 
     ``not_a_sale``: customer, summed quantity or price isn't positive; ``rejected``: its
-    grain is among ``rejected``; ``stored``: the warehouse has held that grain before;
-    ``loaded``: the rest.
+    grain is among ``rejected``; ``stored``: the warehouse has held that grain before.
+    The other groups, by far the most, are loaded and stay where they are.
     """
-    known = rejected.select(*FACT_GRAIN, F.lit(1).alias("_known")).unionByName(
-        stored_facts.select(*FACT_GRAIN, F.lit(2).alias("_known"))
-    )
-    known = known.groupBy(*FACT_GRAIN).agg(F.min("_known").alias("_known"))
     sale = (F.col("customer_id") > 0) & (F.col("quantity") > 0) & (F.col("price") > 0)
-    fate = (
-        F.when(~sale, "not_a_sale").when(F.col("_known") == 1, "rejected").when(F.col("_known") == 2, "stored").otherwise("loaded")
-    )
-    return consolidated.join(known, FACT_GRAIN, "left").select(*FACT_GRAIN, fate.alias("_group_fate"))
+    reasons = {"not_a_sale": consolidated.where(~sale), "rejected": rejected, "stored": stored_facts}
+    names = F.array(*map(F.lit, reasons))
+    kept_out = reduce(DataFrame.unionByName, [rows.select(*FACT_GRAIN, F.lit(i).alias("_reason")) for i, rows in enumerate(reasons.values())])
+    first = kept_out.groupBy(*FACT_GRAIN).agg(F.min("_reason").alias("_reason"))
+    return first.select(*FACT_GRAIN, F.get(names, "_reason").alias("_group_fate"))
 
 
 def line_fates(feed: DataFrame, fates: DataFrame) -> DataFrame:
@@ -33,8 +34,9 @@ def line_fates(feed: DataFrame, fates: DataFrame) -> DataFrame:
 
     A further row of a line already counted is a ``copy``; a line without a valid time,
     invoice, code or quantity is ``invalid``; then come ``no_customer`` and ``no_price``.
-    Every other line shares the fate of its group in ``fates``.  Lines of one file and
-    grain are added up before they meet ``fates``, so a frequent grain stays small.
+    Every other line shares the fate of its group in ``fates``, or is ``loaded``.  Lines of one grain are
+    added up within each block of lines before they meet ``fates``, so a frequent grain
+    stays small.
     """
     invalid = F.col("datetime_id").isNull() | F.col("InvoiceNo").isNull() | F.col("StockCode").isNull() | F.col("Quantity").isNull()
     own = (
@@ -50,28 +52,28 @@ def line_fates(feed: DataFrame, fates: DataFrame) -> DataFrame:
         "customer_id": F.col("CustomerID"),
         "price": F.col("UnitPrice"),
     }
-    described = feed.withColumn("datetime_id", minute_key(invoice_minute(F.col("InvoiceDate")))).select(
+    timed = feed.select(
+        "src_file", "line_no", "InvoiceNo", "StockCode", "CustomerID", "UnitPrice", "Quantity",
+        minute_key(invoice_minute(F.col("InvoiceDate"))).alias("datetime_id"),
+    )
+    same_line = Window.partitionBy("src_file", "_block", "line_no").orderBy("line_no")
+    numbered = star.dealt_by_lines(timed).withColumn("_copy", F.row_number().over(same_line))
+    described = numbered.select(
         "src_file",
-        "line_no",
-        F.struct(
-            own.alias("fate"),
-            F.coalesce(F.col("Quantity").cast("long"), F.lit(0)).alias("units"),
-            F.coalesce(amount, F.lit(0).cast(MONEY_DECIMAL)).alias("amount"),
-            *[F.when(own.isNull(), c).alias(name) for name, c in grain.items()],
-        ).alias("line"),
+        "_block",
+        "_copy",
+        own.alias("fate"),
+        F.coalesce(F.col("Quantity").cast("long"), F.lit(0)).alias("units"),
+        F.coalesce(amount, F.lit(0).cast(MONEY_DECIMAL)).alias("amount"),
+        *[F.when(own.isNull(), c).alias(name) for name, c in grain.items()],
     )
-    once = described.groupBy("src_file", "line_no").agg(F.first("line").alias("line"), F.count("*").alias("n"))
-    first = F.struct(F.col("line"), F.lit(1).cast("long").alias("times"))
-    copies = F.struct(F.col("line").withField("fate", F.lit("copy")).alias("line"), (F.col("n") - 1).alias("times"))
-    counted = once.select("src_file", F.explode(F.array(first, copies)).alias("_")).where("_.times > 0").select("src_file", "_.line.*", "_.times")
-    added = counted.groupBy("src_file", "fate", *[F.when(F.col("fate").isNull(), F.col(c)).alias(c) for c in FACT_GRAIN]).agg(
-        F.sum("times").alias("lines"),
-        F.sum(F.col("units") * F.col("times")).alias("units"),
-        F.sum(F.col("amount") * F.col("times").cast("decimal(9,0)")).alias("amount"),
+    counted = described.withColumn("fate", F.when(F.col("_copy") > 1, "copy").otherwise(F.col("fate")))
+    added = counted.groupBy("src_file", "_block", "fate", *[F.when(F.col("fate").isNull(), F.col(c)).alias(c) for c in FACT_GRAIN]).agg(
+        F.count("*").alias("lines"), F.sum("units").alias("units"), F.sum("amount").alias("amount")
     )
     settled = added.where("fate is not null").select("src_file", "fate", "lines", "units", "amount")
     shared = added.where("fate is null").join(fates, FACT_GRAIN, "left")
-    shared = shared.select("src_file", F.col("_group_fate").alias("fate"), "lines", "units", "amount")
+    shared = shared.select("src_file", F.coalesce("_group_fate", F.lit("loaded")).alias("fate"), "lines", "units", "amount")
     return settled.unionByName(shared).groupBy("src_file", "fate").agg(
         F.sum("lines").alias("lines"), F.sum("units").alias("units"), F.sum("amount").cast("double").alias("amount")
     )

@@ -78,3 +78,14 @@ def test_sales_stay_in_place_when_their_keys_are_checked(spark):
     assert joins.count("BroadcastHashJoin") == 3 and "SortMergeJoin" not in joins
     assert [(r.invoice_id, r.quantity) for r in facts.collect()] == [("1", 4)]
     builds.release()
+
+
+def test_loaded_groups_stay_in_place_when_lines_are_accounted_for(spark):
+    feed = spark.createDataFrame(LINES, FEED_SCHEMA)
+    sales = star.consolidate_lines(feed)
+    stored = spark.createDataFrame([], FACT_INVOICES_SCHEMA)
+    fates = reconciliation.sale_fates(sales, sales.limit(0), stored)
+    assert fates.isEmpty()
+    # Lines are dealt out by block, then by group; they are not sorted to be added up.
+    assert count(reconciliation.line_fates(feed, fates), "SortAggregate") == 0
+    assert {(r.src_file, r.fate, r.lines) for r in reconciliation.line_fates(feed, fates).collect()} == {("a.csv", "loaded", 2), ("b.csv", "loaded", 2)}

@@ -69,8 +69,12 @@ def with_calendar_parts(
 
 def build_dim_date(feed: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     """One row per distinct valid invoice minute over every line of the feed,
-    whatever its other columns."""
-    minutes = feed.select(*per, invoice_minute(F.col("InvoiceDate")).alias("datetime"))
+    whatever its other columns.  The lines of an invoice share their time, so each
+    distinct text is read once, not each line."""
+    texts = feed.groupBy(*per, "InvoiceDate").count()
+    # Without the count, the condition below would be tested on every line again.
+    text = F.when(F.col("count") > 0, F.col("InvoiceDate"))
+    minutes = texts.select(*per, invoice_minute(text).alias("datetime"))
     return with_calendar_parts(minutes.where(F.col("datetime").isNotNull()).distinct(), per=per)
 
 

@@ -35,3 +35,9 @@ def test_reports_run_without_python_workers(spark, small_dir):
     for df in frames:
         plan = _plan(df)
         assert "PythonUDF" not in plan and "EvalPython" not in plan and "PythonRunner" not in plan
+
+
+def test_invoice_times_are_read_after_equal_texts_are_merged(spark, small_dir):
+    plan = _plan(star.build_dim_date(read_feed(spark, small_dir)))
+    assert "timestamp(" in plan
+    assert "timestamp(" not in plan.split("Exchange")[-1]

@@ -4,9 +4,11 @@ Two documents are linked if their sets of five-word shingles have a Jaccard
 similarity of at least 0.8.  Sets are split recursively on tokens that they share:
 a run picks a min-hash of each set, and sets with the same value stay together.
 Small buckets are compared directly.  In a large one, every set is held against one of
-them, the pivot.  What is close to the pivot leaves the bucket, because all that is
-similar to it is then linked to the pivot as well; so groups of copies are not
-carried along.  Nor are sets that lie in small buckets in enough other runs.  The rest is split again by a random
+them, the pivot, and linked to it if they have something in common.  A bucket is done once
+all its sets are linked to its pivot, as they then form one candidate group.  What is close to
+the pivot leaves any other bucket, because all that is similar to it is linked to the pivot
+as well; so groups of copies are not carried along.  Nor are sets that lie in small buckets
+in enough other runs.  The rest is split again by a random
 choice of further min-hashes that depends only on the path taken so far, so similar
 sets choose alike.  Several runs bring the chance of missing a pair below the
 target, even if all its buckets are large and are split to the last level.  What is
@@ -33,9 +35,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 MISS = 1e-7
 HASHES = 64
-BUCKET = 128
-LEVELS = 4
-CLOSE = 16  # of the min-hashes; a set that differs from a pivot in no more leaves with it
+BUCKET = 512
+LEVELS = 3
+CLOSE = 24  # of the min-hashes; a set that differs from a pivot in no more leaves with it
 BLOCK = 256
 _CHANCE = 1 / (SIMILARITY * HASHES)
 _DRAW = np.random.default_rng(11)
@@ -183,6 +185,7 @@ def _held_against_pivots(large: DataFrame, sets: DataFrame) -> tuple[DataFrame,
     Each bucket's pivot is its ``least`` key.  Where two sets are alike, their signatures
     differ in no more than a number of places; if one also differs from the pivot in at
     most ``CLOSE``, the other differs from it in at most the sum, and is linked to the pivot.
+    Nothing stays in a bucket whose sets are all linked to the pivot.
     """
     least, _ = miss_targets()
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("equal", pa.int32())])
@@ -196,22 +199,19 @@ def _held_against_pivots(large: DataFrame, sets: DataFrame) -> tuple[DataFrame,
     # Most sets meet the same pivot in several runs.
     pairs = large.filter("key <> least").select("key", "least").distinct().join(sets, "key").join(pivots, "least")
     compared = staged(pairs.select("key", "signature", "least", "pivot").mapInArrow(compare, "a long, b long, equal int"), "pivots")
-    near = compared.filter(F.col("equal") >= HASHES - CLOSE).select(F.col("a").alias("key"), F.col("b").alias("least"))
-    return compared.filter(F.col("equal") >= least - CLOSE).select("a", "b"), large.join(near, ["key", "least"], "left_anti").select("path", "key")
+    held = compared.select(F.col("a").alias("key"), F.col("b").alias("least"), "equal")
+    distant = large.join(held.filter(F.col("equal") < HASHES - CLOSE), ["key", "least"])
+    unfinished = distant.filter(F.col("equal") < least - CLOSE).select("path").distinct()
+    return compared.filter(F.col("equal") >= least - CLOSE).select("a", "b"), distant.join(unfinished, "path", "left_semi").select("path", "key")
 
 
 def candidate_links(sets: DataFrame) -> DataFrame:
     """Links between the keys of sets that some run brought together."""
     _, runs = miss_targets()
-    nodes, found = _paths(sets, runs), []
+    levels, found = [staged(_paths(sets, runs), "paths")], []
     for level in range(LEVELS + 1):
-        nodes = staged(nodes, "paths")
-        sizes = nodes.groupBy("path").agg(F.count("*").alias("n"), F.min("key").alias("least")).filter("n > 1")
-        small = nodes.join(sizes.filter(F.col("n") <= BUCKET), "path").groupBy("path").agg(F.sort_array(F.collect_set("key")).alias("keys"))
-        # Most buckets come back in several runs with the same sets.
-        once = small.filter(F.size("keys") > 1).select("keys").distinct()
-        members = once.select(F.xxhash64("keys").alias("group"), F.explode("keys").alias("key")).join(sets, "key")
-        found.append(_grouped_links(members.groupBy("group").agg(F.collect_list(F.struct("key", "signature")).alias("members")).select("members")))
+        nodes = levels[-1]
+        sizes = nodes.groupBy("path").agg(F.count("*").alias("n"), F.min("key").alias("least"))
         large = nodes.join(sizes.filter(F.col("n") > BUCKET), "path")
         if not level:
             # Sets that merely hold a frequent passage meet what is like them in their small buckets.
@@ -219,15 +219,25 @@ def candidate_links(sets: DataFrame) -> DataFrame:
             large = large.join(unsettled.select("key"), "key", "left_semi")
         large = staged(large.select("path", "key", "least"), "large_buckets")
         if level == LEVELS:
-            # Sets that still share a bucket agree in five min-hashes: one group to compare exactly.
+            # Sets that still share a bucket agree in a min-hash per level: one group to compare exactly.
             found.append(large.select(F.col("key").alias("a"), F.col("least").alias("b")))
         elif large.isEmpty():
             break
         else:
             links, left = _held_against_pivots(large, sets)
             found.append(links)
-            nodes = _paths(left.join(sets, "key").select("path", "key", "signature"))
-    return reduce(DataFrame.union, found)
+            levels.append(staged(_paths(left.join(sets, "key").select("path", "key", "signature")), "paths"))
+    return reduce(DataFrame.union, found, _links_in_small_buckets(reduce(DataFrame.union, levels), sets))
+
+
+def _links_in_small_buckets(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between alike sets of the buckets that are compared directly."""
+    sizes = nodes.groupBy("path").agg(F.count("*").alias("n")).filter(F.col("n").between(2, BUCKET))
+    small = nodes.join(sizes, "path").groupBy("path").agg(F.sort_array(F.collect_set("key")).alias("keys"))
+    # Most buckets come back in several runs with the same sets.
+    once = small.filter(F.size("keys") > 1).select("keys").distinct()
+    members = once.select(F.xxhash64("keys").alias("group"), F.explode("keys").alias("key")).join(sets, "key")
+    return _grouped_links(members.groupBy("group").agg(F.collect_list(F.struct("key", "signature")).alias("members")).select("members"))
 
 
 def exact_links(sets: list[np.ndarray], left: np.ndarray, similarity: float) -> np.ndarray:

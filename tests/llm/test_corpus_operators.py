@@ -74,6 +74,19 @@ def test_groups_of_copies_leave_large_buckets(spark, copies):
     assert components(links).groupBy("root").count().agg(F.max("count")).first()[0] == copies
 
 
+def test_large_buckets_of_half_similar_texts_are_not_split_again(spark):
+    draw, base = np.random.default_rng(6), words(8, 300).split()
+    texts = [(i, " ".join(f"new{i}_{k}" if new else w for k, (w, new) in enumerate(zip(base, draw.random(300) < 0.04, strict=True)))) for i in range(1_200)]
+    sets = chosen_path_join._described(spark.createDataFrame(texts, "doc_id long, text string")).select("key", "signature").cache()
+    nodes = chosen_path_join._paths(sets, 20)
+    sizes = nodes.groupBy("path").agg(F.count("*").alias("n"), F.min("key").alias("least")).filter(F.col("n") > chosen_path_join.BUCKET)
+    large = nodes.join(sizes, "path").cache()
+    links, left = chosen_path_join._held_against_pivots(large, sets)
+    assert large.count() > 5_000 and left.count() == 0
+    assert components(links).count() == large.select("key").distinct().count()
+    assert components(links).select("root").distinct().count() == 1
+
+
 def test_near_copies_among_texts_with_a_frequent_passage_are_found(spark):
     """Every text holds one passage, from a tenth to nearly all of it; each has a near copy."""
     passage, rows = words(3, 60), []
